@@ -26,7 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return ("f", round(v, 9)) if math.isfinite(v) else ("f", v)
+        return v
     if isinstance(v, decimal.Decimal):
         return ("d", v.normalize())
     if isinstance(v, dt.datetime):
@@ -43,7 +43,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(a, e) -> bool:
+    if isinstance(a, float) and isinstance(e, float):
+        return math.isclose(a, e, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(e))
+    if isinstance(a, tuple) and isinstance(e, tuple) and len(a) == len(e):
+        return all(_same(x, y) for x, y in zip(a, e))
+    return a == e
 
 
 def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int:
@@ -57,5 +65,5 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -
         expected.sort(key=_key)
     assert len(actual) == len(expected), (len(actual), len(expected))
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert _same(a, e), (a, e)
     return len(actual)
