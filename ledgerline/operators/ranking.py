@@ -4,14 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+SAMPLES_PER_SLICE = 64
+
+
+def slice_bounds(values: DataFrame, col: str, slices: int) -> list:
+    """`slices - 1` ascending cut points splitting the distinct values into similar-sized slices.
+
+    Numbers use approximate quantiles; other ordered types take the cut points
+    from a sample of about `SAMPLES_PER_SLICE` values per slice. Either way
+    the driver receives a list bounded by `slices`, never the data.
+    """
+    if slices <= 1:
+        return []
+    if isinstance(values.schema[col].dataType, NumericType):
+        return sorted(set(values.approxQuantile(col, [i / slices for i in range(1, slices)], 0.001)))
+    total = values.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, SAMPLES_PER_SLICE * slices / total)
+    sample = sorted(r[0] for r in values.sample(False, fraction, seed=17).collect())
+    if not sample:
+        return []
+    return sorted({sample[min(len(sample) - 1, (i * len(sample)) // slices)] for i in range(1, slices)})
 
 
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank", slices: int | None = None) -> DataFrame:
     """Add the dense rank of `value_col`, highest first (100, 100, 50 rank 1, 1, 2).
 
     An unpartitioned window would sort every row in one task. Instead the
-    distinct values are cut into `slices` ordered slices at approximate
-    quantiles (a list of `slices - 1` numbers brought to the driver), ranked
+    distinct values are cut into `slices` ordered slices at cut points from
+    `slice_bounds` (a list of `slices - 1` values brought to the driver), ranked
     inside each slice, and shifted by the count of distinct values in the
     slices above. Slice assignment is a pure function of the value, so every
     branch of the plan agrees on it. The offsets table has one row per slice,
@@ -21,12 +45,11 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank", slice
     spark = df.sparkSession
     n = max(1, slices or int(spark.conf.get("spark.sql.shuffle.partitions")))
     values = df.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    probs = [i / n for i in range(1, n)]
-    bounds = sorted(set(values.approxQuantile(value_col, probs, 0.001))) if probs else []
-    as_double = F.col(value_col).cast("double")
+    numeric = isinstance(values.schema[value_col].dataType, NumericType)
+    key = F.col(value_col).cast("double") if numeric else F.col(value_col)
     above = F.lit(0)
-    for b in bounds:
-        above = above + F.when(as_double < F.lit(b), 1).otherwise(0)
+    for b in slice_bounds(values, value_col, n):
+        above = above + F.when(key < F.lit(b), 1).otherwise(0)
     # Slice 0 holds the highest values.
     sliced = values.withColumn("_slice", above)
     local = sliced.withColumn(
