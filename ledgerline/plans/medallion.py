@@ -296,3 +296,17 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if with_rejects:
         append_batches(rejects.where(F.col("batch_id") == with_rejects[-1]), out, "batch_id")
     return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
+
+
+def bronze_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Landed sales files streamed into bronze, the stream restarted once, the sink read back."""
+    from ledgerline.streaming.bronze_stream import read_bronze_stream, run_bronze_stream
+
+    folder = run_folder(spark, "bronze_stream_ingest")
+    root = _landing_zone(spark, data_dir, folder)
+    landed_dir = f"{root}/{LANDING_TABLE}"
+    schema = landing(spark, data_dir).schema
+    sink = f"{folder}/bronze"
+    for _ in range(2):
+        run_bronze_stream(spark, landed_dir, schema, sink, SOURCE_TABLE, max_files_per_trigger)
+    return read_bronze_stream(spark, sink)

@@ -25,6 +25,8 @@ SELECT {LANDED_COLUMNS}, {BATCH_TIME} AS _ingested_at, batch_id AS _batch_id, 'd
 FROM sale_landing
 WHERE batch_id >= COALESCE((SELECT MAX(batch_id) FROM sale_landing WHERE load_type = 'full'), '')"""
 
+BRONZE_STREAM_INGEST_SQL = BRONZE_INGEST_SQL
+
 ORDER_IN_BATCH = """modified_date DESC NULLS LAST, batch_id DESC NULLS LAST, landing_file DESC NULLS LAST,
            customer_id DESC NULLS LAST, product_id DESC NULLS LAST, sale_date DESC NULLS LAST,
            quantity DESC NULLS LAST, unit_price DESC NULLS LAST, region DESC NULLS LAST"""
