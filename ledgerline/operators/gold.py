@@ -32,17 +32,21 @@ def stamp(df: DataFrame, loaded_at: dt.datetime, batch_id: str, time_col: str =
     return df.withColumns({time_col: F.lit(loaded_at), "_batch_id": F.lit(batch_id)})
 
 
-def monthly_sales(fact: DataFrame) -> DataFrame:
+def monthly_sales(fact: DataFrame, unique_orders: bool = True) -> DataFrame:
     """Per `(year_month, region)`: revenue, units, orders, customers, average, max and sale period.
 
     Region is grouped as exact text. Revenue sums the per-row rounded revenue;
-    the customer count ignores NULL. One hash aggregate with map-side partial
-    aggregation; the group count is months x regions, so the final stage is small.
+    the customer count ignores NULL. The fact's key is `sale_id`, so with
+    `unique_orders` the distinct order count is the count of non-NULL ids and
+    only the customer count needs a distinct aggregate (no row expansion);
+    pass False for input that may repeat a sale. Partial aggregation runs
+    map-side; the group count is months x regions, so the final stage is small.
     """
+    orders = F.count("sale_id") if unique_orders else F.count_distinct("sale_id")
     return fact.groupBy("year_month", "region").agg(
         F.round(F.sum("revenue"), 2).cast(DecimalType(38, 2)).alias("total_revenue"),
         F.sum("quantity").cast("long").alias("total_units"),
-        F.count_distinct("sale_id").alias("order_count"),
+        orders.alias("order_count"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("revenue").alias("_revenue_sum"),
         F.count("revenue").alias("_revenue_n"),

@@ -190,8 +190,11 @@ def member_revenue_rank(
         F.coalesce(F.col("_member_name"), F.col("_sold_name")).alias(name_col),
         F.coalesce(F.col("_r"), F.lit(0)).cast(DecimalType(38, 4)).alias("revenue"),
     )
+    # One row per member: cut lineage here so the rank's quantile pass and the
+    # final plan read this small table instead of recomputing the fact.
+    members_revenue = joined.checkpoint()
     return (
-        dense_rank_desc(joined, "revenue", "revenue_rank", slices)
+        dense_rank_desc(members_revenue, "revenue", "revenue_rank", slices)
         .select(name_col, "revenue", "revenue_rank")
     )
 

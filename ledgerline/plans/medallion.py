@@ -140,24 +140,28 @@ def gold_job(current: DataFrame, out: str, loaded_at: dt.datetime, batch_id: str
 
 
 def layer_counts(landed: DataFrame, as_of: dt.date, source_table: str = SOURCE_TABLE) -> DataFrame:
-    """Rows held by each medallion stage, each counted by the operator that builds it."""
-    typed = cleanse.type_sales(landed)
-    valid = cleanse.filter_valid(typed, as_of)
-    deduped = dedup.dedup_sales(valid)
-    stages = [
-        ("landed", landed),
-        ("bronze", bronze.bronze_rows(landed, source_table)),
-        ("typed", typed),
-        ("valid", valid),
-        ("quarantined", cleanse.quarantine_rows(typed, as_of)),
-        ("deduplicated", deduped),
-        ("gold", gold.build_fact(deduped)),
-    ]
-    parts = [df.agg(F.count("*").alias("row_count")).select(F.lit(s).alias("stage"), "row_count") for s, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows held by each medallion stage, from one pass over the typed rows.
+
+    Typing keeps one row per landed row, validation splits them, dedup keeps
+    one row per distinct valid sale id and the fact is a projection of the
+    dedup result; bronze keeps the batches from the latest full one on. Each
+    stage is therefore one conditional count in a single aggregate.
+    """
+    latest_full = landed.where(F.col("load_type") == "full").agg(F.max("batch_id")).scalar()
+    valid = cleanse.is_valid(as_of)
+    live = F.coalesce(F.col("batch_id") >= latest_full, F.lit(True))
+    counts = cleanse.type_sales(landed).agg(
+        F.count("*").alias("landed"),
+        F.count_if(live).alias("bronze"),
+        F.count("*").alias("typed"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("quarantined"),
+        F.count_distinct(F.when(valid, F.col("sale_id"))).alias("deduplicated"),
+    ).withColumn("gold", F.col("deduplicated"))
+    stages = ["landed", "bronze", "typed", "valid", "quarantined", "deduplicated", "gold"]
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("stage"), F.col(s).cast("long").alias("row_count")) for s in stages
+    ])).alias("c")).select("c.*")
 
 
 # ---------------------------------------------------------------- query runners
