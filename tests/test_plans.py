@@ -22,7 +22,8 @@ def test_no_python_udfs_in_core_queries(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(reports.total_units(spark, sf001))
     schema = text.split("ReadSchema:")[1].split("\n")[0]
-    assert "order_note" not in schema and "unit_price" in schema or "quantity" in schema
+    assert "quantity" in schema
+    assert "order_note" not in schema and "load_type" not in schema
 
 
 def test_topk_is_take_ordered(spark, sf001):
