@@ -292,13 +292,15 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "append_table")
     out = f"{folder}/quarantine"
     rejects = cleanse.quarantine_rows(cleanse.type_sales(landing(spark, data_dir)), AS_OF)
-    rejects = rejects.checkpoint()
+    # Stage the rejects once, partitioned by batch, so each append reads only its own batch.
+    staged = f"{folder}/staged"
+    rejects.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+    staged_rows = spark.read.parquet(staged)
     # One row per batch that has rejects: the loop runs over batch ids, not rows.
-    with_rejects = [r.batch_id for r in rejects.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for b in with_rejects:
-        append_batches(rejects.where(F.col("batch_id") == b), out, "batch_id")
-    if with_rejects:
-        append_batches(rejects.where(F.col("batch_id") == with_rejects[-1]), out, "batch_id")
+    with_rejects = [r.batch_id for r in staged_rows.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for b in with_rejects + with_rejects[-1:]:
+        batch = staged_rows.where(F.col("batch_id") == b)
+        append_batches(batch, out, "batch_id", skip_empty=False)
     return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
 
 

@@ -16,14 +16,17 @@ def overwrite_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -
     return spark.table(name)
 
 
-def append_batches(df: DataFrame, path: str, batch_col: str, fmt: str = "parquet") -> bool:
+def append_batches(
+    df: DataFrame, path: str, batch_col: str, fmt: str = "parquet", skip_empty: bool = True
+) -> bool:
     """Append rows partitioned by `batch_col`; a re-sent batch replaces its own rows.
 
     Dynamic partition overwrite touches only the partitions present in `df`,
     so appending a batch twice leaves one copy, and any number of batches can
-    go in one job. An empty input writes nothing. Returns whether it wrote.
+    go in one job. An empty input writes nothing (pass `skip_empty=False`
+    when the caller already knows the input has rows). Returns whether it wrote.
     """
-    if df.isEmpty():
+    if skip_empty and df.isEmpty():
         return False
     (
         df.write.mode("overwrite")
