@@ -44,7 +44,7 @@ def bronze_ingest_job(landed: DataFrame, out: str, source_table: str = SOURCE_TA
     """
     rows = bronze.bronze_rows(landed, source_table)
     has_full = not landed.where(F.col("load_type") == "full").isEmpty()
-    writer = rows.write.partitionBy("_batch_id").mode("overwrite")
+    writer = rows.hint("rebalance", "_batch_id").write.partitionBy("_batch_id").mode("overwrite")
     if not has_full:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(out)
@@ -294,7 +294,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = cleanse.quarantine_rows(cleanse.type_sales(landing(spark, data_dir)), AS_OF)
     # Stage the rejects once, partitioned by batch, so each append reads only its own batch.
     staged = f"{folder}/staged"
-    rejects.write.mode("overwrite").partitionBy("batch_id").parquet(staged)
+    rejects.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(staged)
     staged_rows = spark.read.parquet(staged)
     # One row per batch that has rejects: the loop runs over batch ids, not rows.
     with_rejects = [r.batch_id for r in staged_rows.select("batch_id").distinct().orderBy("batch_id").collect()]

@@ -29,12 +29,14 @@ def write_landing_batches(df: DataFrame, root: str, table: str, batch_col: str =
     """Lay out many batches at once, one folder per value of `batch_col`.
 
     Rows keep every column, `batch_col` included. Dynamic partition overwrite
-    makes a re-delivered batch replace only its own folder.
+    makes a re-delivered batch replace only its own folder. The rebalance hint
+    lets adaptive execution pack small batches into few files and split a
+    batch that holds a large share of the rows over several tasks.
     """
     path = f"{root.rstrip('/')}/{table}"
     (
         df.withColumn(BATCH_DIR, F.col(batch_col))
-        .repartition(BATCH_DIR)
+        .hint("rebalance", BATCH_DIR)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_DIR)

@@ -29,7 +29,8 @@ def append_batches(
     if skip_empty and df.isEmpty():
         return False
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", batch_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .format(fmt)

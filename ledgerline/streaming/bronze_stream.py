@@ -31,7 +31,8 @@ def _write_micro_batch(source_table: str, sink: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = bronze.stamp_landed(batch, source_table).withColumn(EPOCH_COL, F.lit(epoch_id))
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "_batch_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch_id", EPOCH_COL)
             .parquet(sink)
