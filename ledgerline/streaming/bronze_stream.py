@@ -18,6 +18,8 @@ on micro-batch sizes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +29,7 @@ from ledgerline.operators import bronze
 EPOCH_COL = "_stream_epoch"
 
 
-def _write_micro_batch(source_table: str, sink: str):
+def _write_micro_batch(source_table: str, sink: str, after_write: Callable[[int], None] | None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = bronze.stamp_landed(batch, source_table).withColumn(EPOCH_COL, F.lit(epoch_id))
         (
@@ -37,6 +39,8 @@ def _write_micro_batch(source_table: str, sink: str):
             .partitionBy("_batch_id", EPOCH_COL)
             .parquet(sink)
         )
+        if after_write is not None:
+            after_write(epoch_id)
 
     return write
 
@@ -48,19 +52,23 @@ def run_bronze_stream(
     sink: str,
     source_table: str,
     max_files_per_trigger: int | None = None,
+    after_write: Callable[[int], None] | None = None,
 ) -> None:
     """Consume every landed file not yet processed into the bronze sink, then stop.
 
     `schema` is fixed: files are never inferred one by one. Runs with the
     available-now trigger, so it can be scheduled like a batch job and picks
-    up where the previous run stopped.
+    up where the previous run stopped. `after_write` is called with the
+    micro-batch id once its rows are written and before Spark commits the
+    micro-batch (for metrics or alerts); if it raises, the micro-batch is
+    replayed by the next run.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
         reader.parquet(landing_dir)
-        .writeStream.foreachBatch(_write_micro_batch(source_table, sink))
+        .writeStream.foreachBatch(_write_micro_batch(source_table, sink, after_write))
         .option("checkpointLocation", f"{sink}/_checkpoint")
         .trigger(availableNow=True)
         .start()

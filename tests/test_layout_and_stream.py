@@ -4,6 +4,8 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze
@@ -74,3 +76,23 @@ def test_stream_survives_restart_and_matches_batch_load(spark, sf001):
     run_bronze_stream(spark, f"{root}/s", src.schema, sink, "dbo.sales", max_files_per_trigger=3)
     run_bronze_stream(spark, f"{root}/s", src.schema, sink, "dbo.sales")
     assert same_multiset(read_bronze_stream(spark, sink), bronze.bronze_rows(src, "dbo.sales"))
+
+
+def test_stream_crash_after_write_replays_without_duplicates(spark, sf001):
+    src = landing(spark, sf001)
+    folder = run_folder(spark, "test-stream-crash")
+    root = f"{folder}/landing"
+    landing_zone.write_landing_batches(src, root, "s")
+    sink = f"{folder}/bronze"
+    seen = []
+
+    def crash_once(epoch_id):
+        seen.append(epoch_id)
+        if epoch_id == 1 and seen.count(1) == 1:
+            raise RuntimeError("simulated loss of the job after the write, before the commit")
+
+    with pytest.raises(StreamingQueryException):
+        run_bronze_stream(spark, f"{root}/s", src.schema, sink, "dbo.sales", 4, after_write=crash_once)
+    run_bronze_stream(spark, f"{root}/s", src.schema, sink, "dbo.sales", 4, after_write=crash_once)
+    assert seen.count(1) == 2
+    assert same_multiset(read_bronze_stream(spark, sink), bronze.bronze_rows(src, "dbo.sales"))
