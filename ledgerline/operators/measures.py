@@ -65,8 +65,9 @@ def average_order_value(r: str | Column, n: str | Column) -> Column:
 _GRAIN_START = {"month": "MM", "quarter": "quarter", "year": "year"}
 
 
-def _groups(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    return fact.select(*by).distinct()
+def _groups(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Distinct groups taken from an already aggregated table, not from the fact."""
+    return totals.select(*by).distinct()
 
 
 def period_to_date(
@@ -87,7 +88,7 @@ def period_to_date(
     out_col = out_col or {"month": "revenue_mtd", "quarter": "revenue_qtd", "year": "revenue_ytd"}[grain]
     spine_start = F.trunc(F.lit(start), _GRAIN_START[grain])
     daily = fact.groupBy(*by, F.col("sale_date").alias("date")).agg(revenue().alias("_day"))
-    spine = _groups(fact, by).withColumn(
+    spine = _groups(daily, by).withColumn(
         "date", F.explode(F.sequence(spine_start, F.lit(end), F.expr("INTERVAL 1 DAY")))
     )
     w = (
@@ -117,7 +118,7 @@ def monthly_revenue_spine(
     """
     first = F.add_months(F.trunc(F.lit(start), "MM"), -lookback_months)
     monthly = fact.groupBy(*by, F.trunc("sale_date", "MM").alias("_month")).agg(revenue().alias("revenue"))
-    spine = _groups(fact, by).withColumn(
+    spine = _groups(monthly, by).withColumn(
         "_month", F.explode(F.sequence(first, F.trunc(F.lit(end), "MM"), F.expr("INTERVAL 1 MONTH")))
     )
     return spine.join(monthly, [*by, "_month"], "left").withColumn("_m", _month_index(F.col("_month")))
