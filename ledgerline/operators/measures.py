@@ -290,3 +290,27 @@ def dashboard_title(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
             whole_dollars("r"),
         ).alias("title")
     )
+
+
+def revenue_by_segment(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Monthly revenue, orders and customers per customer segment.
+
+    The fact is first reduced to one row per (month, customer), so a customer
+    holding a large share of the sales is one row in the join with the
+    customer dimension. Sales of unknown customers, or customers without a
+    segment, fall in the NULL segment. Orders count the fact's sale ids (its
+    key); customers count distinct known customer ids.
+    """
+    per_customer = fact.groupBy("year_month", "customer_id").agg(
+        revenue().alias("_r"), F.count("sale_id").alias("_orders")
+    )
+    segments = customers.select("customer_id", "segment")
+    return (
+        per_customer.join(segments, "customer_id", "left")
+        .groupBy("year_month", "segment")
+        .agg(
+            F.sum("_r").cast(DecimalType(38, 4)).alias("revenue"),
+            F.sum("_orders").cast("long").alias("orders"),
+            F.count("customer_id").alias("customers"),
+        )
+    )

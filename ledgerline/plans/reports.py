@@ -176,6 +176,11 @@ def kpi_scorecard(spark: SparkSession, data_dir: str, year: int = SLICER_YEAR) -
     )
 
 
+def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, orders and customers per customer segment."""
+    return M.revenue_by_segment(fact(spark, data_dir), read_table(spark, data_dir, "customer_master"))
+
+
 def _access(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_access")
 

@@ -210,3 +210,9 @@ CHECK_FOREIGN_KEY_SQL = _check(
     "Orphan customer_id",
     "COUNT(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM customer_master))",
 )
+
+REVENUE_BY_SEGMENT_SQL = f"""{WITH_FACT}
+SELECT f.year_month, c.segment, CAST(SUM({AMOUNT.replace('quantity', 'f.quantity').replace('unit_price', 'f.unit_price')}) AS DECIMAL(38,4)) AS revenue,
+       COUNT(f.sale_id) AS orders, COUNT(DISTINCT f.customer_id) AS customers
+FROM f LEFT JOIN customer_master c ON c.customer_id = f.customer_id
+GROUP BY 1, 2"""

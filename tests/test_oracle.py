@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows
 
-PLAN_MODULES = ["silver", "reports", "medallion", "loads", "telemetry", "layout"]
+PLAN_MODULES = ["silver", "reports", "medallion", "loads", "telemetry", "layout", "monitoring"]
 # Queries with the heaviest write paths run on the smallest tables only.
 CORE_ON_ODD = {
     "typed_sales", "cast_columns", "normalize_region", "filter_valid", "quarantine_rows", "dedup_latest",
