@@ -111,8 +111,7 @@ def incremental_load_job(
     started_log = control.append_run_log(log_df, control.load_events(table, 0, started, ended)[:1])
     started_log.write.mode("overwrite").parquet(paths["log_start"])
     copied = control.extract_incremental(source, col, low, high, batch_id, started)
-    batch_dir = landing_zone.write_landing(copied, landing_root, table.replace(".", "_"), batch_id)
-    rows = spark.read.parquet(batch_dir).count()
+    batch_dir, rows = landing_zone.write_landing_counted(copied, landing_root, table.replace(".", "_"), batch_id)
     control.advance_watermark(control_df, pipeline, table, high, rows, started) \
         .write.mode("overwrite").parquet(paths["control"])
     control.append_run_log(spark.read.parquet(paths["log_start"]), [(table, "SUCCESS", rows, ended, None)]) \
@@ -146,8 +145,7 @@ def full_reload_job(
     for table in tables:
         try:
             snapshot = control.extract_full(read_table(spark, data_dir, table), batch_id, ts)
-            path = landing_zone.write_landing(snapshot, landing_root, table, batch_id)
-            rows = spark.read.parquet(path).count()
+            _, rows = landing_zone.write_landing_counted(snapshot, landing_root, table, batch_id)
             results.append((table, "SUCCESS", rows, None))
         except Exception as exc:
             # A table that fails to copy is reported; the remaining tables still load.

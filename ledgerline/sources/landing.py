@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -19,10 +19,19 @@ def write_landing(df: DataFrame, root: str, table: str, batch_id: str, files: in
     `files` fixes the number of data files (the copy's merged-file option);
     rows are spread evenly over them. Returns the batch folder.
     """
+    return write_landing_counted(df, root, table, batch_id, files)[0]
+
+
+def write_landing_counted(
+    df: DataFrame, root: str, table: str, batch_id: str, files: int | None = None
+) -> tuple[str, int]:
+    """`write_landing` that also returns the rows written, observed during the write itself."""
     path = batch_path(root, table, batch_id)
-    out = df.repartition(files) if files else df
+    copied = Observation(f"copy_{table}_{batch_id}")
+    out = df.observe(copied, F.count(F.lit(1)).alias("rows"))
+    out = out.repartition(files) if files else out
     out.write.mode("overwrite").parquet(path)
-    return path
+    return path, int(copied.get["rows"])
 
 
 def write_landing_batches(df: DataFrame, root: str, table: str, batch_col: str = "batch_id") -> str:
