@@ -31,8 +31,28 @@ def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_by_max(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """One row per key: the row first under `order_cols`, each descending with NULL last.
+
+    That order is exactly the maximum of a struct of the ordering columns
+    (struct comparison puts NULL fields lowest), so the winner is one `max`
+    aggregate: partial maxima are taken before the shuffle and only one key
+    is sorted on, instead of every ordering column. The other columns ride
+    along in the struct; rows tied on every ordering column are decided by
+    them, so tied rows must be interchangeable.
+    """
+    payload = [c for c in df.columns if c not in keys and c not in order_cols]
+    fields = list(order_cols) + payload
+    return (
+        df.groupBy(*keys)
+        .agg(F.max(F.struct(*fields)).alias("_latest"))
+        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in fields])
+        .select(*df.columns)
+    )
+
+
 def dedup_sales(valid: DataFrame) -> DataFrame:
     """Newest valid version of each sale, business columns only."""
     from ledgerline.operators.cleanse import BUSINESS_COLUMNS
 
-    return dedup_latest(valid, ["sale_id"], latest_sale_order()).select(*BUSINESS_COLUMNS)
+    return latest_by_max(valid, ["sale_id"], LATEST_SALE_ORDER_COLUMNS).select(*BUSINESS_COLUMNS)
