@@ -17,8 +17,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
     On a cluster this setting names storage every executor can reach, and it is
-    used as is. Only when the session has none (a local run) is a fresh local
-    folder created and registered as the checkpoint directory.
+    used as is; a cluster session without it is an error, because a folder on
+    one machine is not visible to the executors. Only a local-mode session
+    without the setting gets a fresh local folder as its checkpoint directory.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -26,8 +27,10 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to shared storage before running jobs that write tables")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 

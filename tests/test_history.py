@@ -124,3 +124,32 @@ def test_history_has_one_open_version_and_no_gaps(spark, sf001):
         h.alias("b"), (F.col("a.sale_id") == F.col("b.sale_id")) & (F.col("a._effective_to") == F.col("b._effective_from"))
     )
     assert nxt.count() == h.where(~F.col("_is_current")).count()
+
+
+def test_batches_merged_in_groups_equal_one_backfill(spark, sf001):
+    from ledgerline.plans.medallion import silver_history
+    from ledgerline.plans.settings import AS_OF
+    from ledgerline.plans.silver import landing
+
+    landed = landing(spark, sf001)
+    batches = sorted(r.batch_id for r in landed.select("batch_id").distinct().collect())
+    cuts = [batches[len(batches) // 3], batches[2 * len(batches) // 3]]
+    groups = [
+        landed.where(F.col("batch_id") < cuts[0]),
+        landed.where((F.col("batch_id") >= cuts[0]) & (F.col("batch_id") < cuts[1])),
+        landed.where(F.col("batch_id") >= cuts[1]),
+    ]
+
+    def materialize(df):
+        return spark.createDataFrame(df.collect(), df.schema)
+
+    history = None
+    for g in groups:
+        history = materialize(silver_history(g, AS_OF, history))
+    backfill = silver_history(landed, AS_OF)
+    cols = backfill.columns
+    assert history.select(*cols).exceptAll(backfill).isEmpty()
+    assert backfill.exceptAll(history.select(*cols)).isEmpty()
+    replayed = silver_history(groups[1], AS_OF, history)
+    assert replayed.select(*cols).exceptAll(history.select(*cols)).isEmpty()
+    assert history.select(*cols).exceptAll(replayed.select(*cols)).isEmpty()
