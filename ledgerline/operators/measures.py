@@ -21,6 +21,7 @@ from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import line_amount, safe_ratio, whole_dollars
 from ledgerline.operators.ranking import dense_rank_desc
+from ledgerline.sources.tables import shared_root
 
 RAG_GREEN = "Green - On Track"
 RAG_AMBER = "Amber - At Risk"
@@ -193,6 +194,7 @@ def member_revenue_rank(
     )
     # One row per member: cut lineage here so the rank's quantile pass and the
     # final plan read this small table instead of recomputing the fact.
+    shared_root(fact.sparkSession)
     members_revenue = joined.checkpoint()
     return (
         dense_rank_desc(members_revenue, "revenue", "revenue_rank", slices)
