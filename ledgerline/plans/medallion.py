@@ -22,7 +22,7 @@ from ledgerline.plans.settings import (
 )
 from ledgerline.plans.silver import landing
 from ledgerline.sources import landing as landing_zone
-from ledgerline.sources.layout import zorder_write
+from ledgerline.sources.layout import write_clustered, zorder_write
 from ledgerline.sources import sinks
 from ledgerline.sources.sinks import append_batches
 from ledgerline.sources.tables import read_table, run_folder
@@ -129,10 +129,8 @@ def gold_job(current: DataFrame, out: str, loaded_at: dt.datetime, batch_id: str
     paths = {name: f"{out}/{name}" for name in ("fact_sales", "agg_sales_monthly", "dim_date")}
     zorder_write(fact, ["sale_date", "region"], paths["fact_sales"], files=8)
     monthly = gold.stamp(gold.monthly_sales(spark.read.parquet(paths["fact_sales"])), loaded_at, batch_id)
-    monthly.repartitionByRange(1, "year_month", "region").sortWithinPartitions("year_month", "region") \
-        .write.mode("overwrite").parquet(paths["agg_sales_monthly"])
-    gold.build_dim_date(spark).repartitionByRange(1, "date_key").sortWithinPartitions("date_key") \
-        .write.mode("overwrite").parquet(paths["dim_date"])
+    write_clustered(monthly, ["year_month", "region"], paths["agg_sales_monthly"])
+    write_clustered(gold.build_dim_date(spark), ["date_key"], paths["dim_date"])
     return paths
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleanse, dedup, gold
 from ledgerline.plans.settings import AS_OF
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.layout import write_clustered
+from ledgerline.sources.sinks import append_batches
+from ledgerline.sources.tables import read_table, run_folder
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +55,24 @@ def filter_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse.filter_valid(typed_sales(spark, data_dir), AS_OF)
 
 
-def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows failing validation, with the reason and the broken rules."""
     return cleanse.quarantine_rows(typed_sales(spark, data_dir), AS_OF)
 
 
+def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows appended to a quarantine table, one partition per batch, and read back.
+
+    Appending with dynamic partition overwrite writes each batch's rejects
+    once, also when the job runs again.
+    """
+    rejects = rejected_rows(spark, data_dir)
+    out = f"{run_folder(spark, 'quarantine')}/quarantine"
+    if not append_batches(rejects, out, "batch_id"):
+        return rejects.where(F.lit(False))
+    return spark.read.parquet(out).select(*rejects.columns)
+
+
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid version of each sale."""
     return dedup.dedup_sales(filter_valid(spark, data_dir))
@@ -68,11 +83,20 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_fact(dedup_latest(spark, data_dir))
 
 
-def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly regional aggregate of the fact."""
     return gold.monthly_sales(fact(spark, data_dir))
 
 
+def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly table overwritten, clustered by month and region, and read back."""
+    out = write_clustered(
+        monthly_aggregate(spark, data_dir), ["year_month", "region"],
+        f"{run_folder(spark, 'monthly_sales')}/agg_sales_monthly",
+    )
+    return spark.read.parquet(out).select(*gold.MONTHLY_COLUMNS)
+
+
 def rollup_from_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly regional figures rolled up from the monthly aggregate."""
-    return gold.rollup_from_monthly(monthly_sales(spark, data_dir))
+    return gold.rollup_from_monthly(monthly_aggregate(spark, data_dir))

@@ -23,6 +23,16 @@ def compact(df: DataFrame, out: str, files: int, fmt: str = "parquet") -> str:
     return out
 
 
+def write_clustered(df: DataFrame, cols: Sequence[str], out: str, files: int = 1, fmt: str = "parquet") -> str:
+    """Replace `out` with the rows range-partitioned and sorted on `cols` into `files` files.
+
+    Suited to small tables such as aggregates and calendars, whose readers
+    filter on `cols` and can then skip files and row groups by their ranges.
+    """
+    df.repartitionByRange(files, *cols).sortWithinPartitions(*cols).write.mode("overwrite").format(fmt).save(out)
+    return out
+
+
 def _ordinal(df: DataFrame, col: str) -> tuple[DataFrame, Column]:
     """An order-preserving non-negative integer for `col`.
 

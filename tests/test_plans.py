@@ -13,7 +13,7 @@ def test_incremental_extract_pushes_the_range_to_parquet(spark, sf001):
 
 
 def test_no_python_udfs_in_core_queries(spark, sf001):
-    for df in (silver.monthly_sales(spark, sf001), reports.revenue_yoy(spark, sf001),
+    for df in (silver.monthly_aggregate(spark, sf001), reports.revenue_yoy(spark, sf001),
                reports.customer_revenue_rank(spark, sf001), telemetry.top_expensive_queries(spark, sf001)):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
