@@ -17,12 +17,27 @@ SCD_COLUMNS = ["_effective_from", "_effective_to", "_is_current"]
 DEFAULT_TRACKED = ("quantity", "revenue")
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def require_unique(df: DataFrame, keys: Sequence[str], what: str = "source") -> None:
+    """Raise if any non-NULL key occurs more than once (one aggregate job over the keys)."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    repeated = df.where(~any_null).groupBy(*keys).count().where(F.col("count") > 1)
+    sample = repeated.select(*keys).limit(5).collect()
+    if sample:
+        raise ValueError(f"{what} repeats keys {list(keys)}, for example {[tuple(r) for r in sample]}")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check_unique: bool = True) -> DataFrame:
     """Replace target rows whose key is in `source`, insert the rest, delete nothing.
 
-    `source` must be unique on `keys`. NULL keys never match, so a NULL-keyed
-    target row is kept. Applying the same source twice gives the same table.
+    `source` must be unique on `keys`; with `check_unique` a repeated key
+    raises instead of inserting duplicates. NULL keys never match, so a
+    NULL-keyed target row is kept. Applying the same source twice gives the
+    same table.
     """
+    if check_unique:
+        require_unique(source, keys)
     return target.join(source.select(*keys).distinct(), list(keys), "left_anti").unionByName(source)
 
 
@@ -123,6 +138,13 @@ def scd2_merge(
     keys: Sequence[str],
     ts,
     tracked: Sequence[str] = DEFAULT_TRACKED,
+    check_unique: bool = True,
 ) -> DataFrame:
-    """Merge one batch (unique on `keys`) into a history at time `ts`."""
+    """Merge one batch (unique on `keys`) into a history at time `ts`.
+
+    Two source rows for one key would open two versions at the same instant,
+    so with `check_unique` a repeated key raises.
+    """
+    if check_unique:
+        require_unique(source, keys)
     return scd2_apply(history, source.withColumn("_t", F.lit(ts)), keys, tracked)

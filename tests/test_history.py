@@ -153,3 +153,21 @@ def test_batches_merged_in_groups_equal_one_backfill(spark, sf001):
     replayed = silver_history(groups[1], AS_OF, history)
     assert replayed.select(*cols).exceptAll(history.select(*cols)).isEmpty()
     assert history.select(*cols).exceptAll(replayed.select(*cols)).isEmpty()
+
+
+def test_merges_reject_a_source_with_repeated_keys(spark):
+    import pytest
+
+    h = history_of(spark, [("A", 1, Decimal("1.00"), "N", T[0])])
+    src = spark.createDataFrame(
+        [("A", 2, Decimal("2.00"), "N"), ("A", 3, Decimal("3.00"), "N"), (None, 1, Decimal("1.00"), "N"),
+         (None, 1, Decimal("1.00"), "N")],
+        "sale_id string, quantity int, revenue decimal(28,2), region string",
+    )
+    with pytest.raises(ValueError, match="repeats keys"):
+        merge.scd2_merge(h, src, ["sale_id"], T[4])
+    with pytest.raises(ValueError, match="repeats keys"):
+        merge.upsert(src, src, ["sale_id"])
+    ok = src.where("sale_id IS NULL OR quantity = 2")
+    # NULL keys are not checked and never match: two kept target rows plus three source rows.
+    assert merge.upsert(ok, ok, ["sale_id"]).count() == 5
