@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import batch_day_start
@@ -104,14 +104,37 @@ def silver_job(
     re-run batch replaces its own rejects. The new history is written to
     `<out>/history` (a new location: the previous history may be an input).
     Re-running processed batches against the written history changes nothing.
+
+    The landed rows are typed twice (quarantine write, history write); the
+    stage counts come with them: typed, valid and rejected rows are observed
+    during the quarantine write, versions are counted on the written history,
+    and the bronze count reads only the batch columns.
     """
     spark = landed.sparkSession
-    typed = cleanse.type_sales(landed)
-    append_batches(cleanse.quarantine_rows(typed, as_of), f"{out}/quarantine", "batch_id")
-    new_history = silver_history(landed, as_of, history)
-    new_history.write.mode("overwrite").parquet(f"{out}/history")
-    counts = layer_counts(landed, as_of).collect()
-    return SilverResult(f"{out}/history", f"{out}/quarantine", {r.stage: r.row_count for r in counts})
+    valid = cleanse.is_valid(as_of)
+    stages = Observation("silver_stages")
+    typed = cleanse.type_sales(landed).observe(
+        stages,
+        F.count(F.lit(1)).alias("typed"),
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("quarantined"),
+    )
+    append_batches(cleanse.quarantine_rows(typed, as_of), f"{out}/quarantine", "batch_id", skip_empty=False)
+    observed = stages.get
+    silver_history(landed, as_of, history).write.mode("overwrite").parquet(f"{out}/history")
+    versions = spark.read.parquet(f"{out}/history").agg(
+        F.count(F.lit(1)).alias("history_versions"), F.count_if("_is_current").alias("current_versions")
+    ).first()
+    counts = {
+        "landed": observed["typed"],
+        "bronze": bronze.live_batches(landed.select("batch_id", "load_type")).count(),
+        "typed": observed["typed"],
+        "valid": observed["valid"],
+        "quarantined": observed["quarantined"],
+        "history_versions": versions["history_versions"],
+        "current_versions": versions["current_versions"],
+    }
+    return SilverResult(f"{out}/history", f"{out}/quarantine", counts)
 
 
 # ---------------------------------------------------------------- gold
