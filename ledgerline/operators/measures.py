@@ -225,7 +225,11 @@ def revenue_share(
     if not keep:
         total = den_rows.agg(revenue()).scalar()
         return num.withColumn(out_col, safe_ratio("revenue", total))
-    den = den_rows.groupBy(*keep).agg(revenue().alias("_total"))
+    if where is None and denominator_where is None and set(keep) <= set(by):
+        # Same rows on both sides: the denominator is a roll-up of the numerator's groups.
+        den = num.groupBy(*keep).agg(F.sum("revenue").alias("_total"))
+    else:
+        den = den_rows.groupBy(*keep).agg(revenue().alias("_total"))
     return (
         num.join(den, list(keep), "left")
         .withColumn(out_col, safe_ratio("revenue", "_total"))

@@ -57,20 +57,25 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS) -> DataFrame
     """Add `_z`: the bits of each column's scaled ordinal interleaved, first column highest.
 
     Each ordinal is scaled to `bits` bits between its minimum and maximum
-    (one global aggregate), so the dimensions weigh equally.
+    (one global aggregate, two numbers per column brought to the driver), so
+    the dimensions weigh equally.
     """
     ordinals = []
     for c in cols:
         df, o = _ordinal(df, c)
         df = df.withColumn(f"_zo_{c}", o)
         ordinals.append(f"_zo_{c}")
-    bounds = df.agg(*[F.min(o).alias(f"{o}_lo") for o in ordinals], *[F.max(o).alias(f"{o}_hi") for o in ordinals])
+    # One pass for every column's range; the bounds come back as numbers.
+    bounds = df.agg(
+        *[F.min(o).alias(f"{o}_lo") for o in ordinals], *[F.max(o).alias(f"{o}_hi") for o in ordinals]
+    ).first()
     top = (1 << bits) - 1
     scaled = {}
     for o in ordinals:
-        lo, hi = bounds.select(f"{o}_lo").scalar(), bounds.select(f"{o}_hi").scalar()
-        span = F.greatest(hi - lo, F.lit(1.0))
-        scaled[o] = F.coalesce(F.floor((F.col(o) - lo) / span * top), F.lit(0)).cast("long")
+        lo = bounds[f"{o}_lo"] if bounds[f"{o}_lo"] is not None else 0.0
+        hi = bounds[f"{o}_hi"] if bounds[f"{o}_hi"] is not None else 0.0
+        span = max(hi - lo, 1.0)
+        scaled[o] = F.coalesce(F.floor((F.col(o) - F.lit(lo)) / F.lit(span) * top), F.lit(0)).cast("long")
     df = df.withColumns({f"{o}_s": scaled[o] for o in ordinals})
     z = F.lit(0).cast("long")
     k = len(ordinals)
