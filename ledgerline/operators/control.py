@@ -30,6 +30,7 @@ def high_watermark(df: DataFrame, col: str) -> DataFrame:
 
 
 def stored_watermark(control: DataFrame, pipeline: str, table: str) -> DataFrame:
+    """The stored watermark of one (pipeline, table) control row."""
     return control.where(
         (F.col("pipeline_name") == pipeline) & (F.col("source_table") == table)
     ).select("last_load_time")

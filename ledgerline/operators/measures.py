@@ -34,10 +34,12 @@ def revenue() -> Column:
 
 
 def orders() -> Column:
+    """Orders: distinct sale ids."""
     return F.count_distinct("sale_id")
 
 
 def units() -> Column:
+    """Units: sum of quantity."""
     return F.sum("quantity").cast("long")
 
 
@@ -47,6 +49,7 @@ def customers_blank_as_value() -> Column:
 
 
 def with_year(fact: DataFrame) -> DataFrame:
+    """The fact with the calendar year of each sale."""
     return fact.withColumn("year", F.year("sale_date"))
 
 

@@ -47,6 +47,7 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 
 def expired_rows(history: DataFrame) -> DataFrame:
+    """Closed versions of a Type 2 history."""
     return history.where(~F.col("_is_current"))
 
 

@@ -42,10 +42,12 @@ def _single(table_name: str, name: str, count: Column, df: DataFrame) -> DataFra
 
 
 def check_not_null(df: DataFrame, col: str = "sale_id", table_name: str = "silver.sales") -> DataFrame:
+    """Rows whose key is NULL."""
     return _single(table_name, NOT_NULL, F.count_if(F.col(col).isNull()), df)
 
 
 def check_non_negative(df: DataFrame, col: str = "unit_price", table_name: str = "silver.sales") -> DataFrame:
+    """Rows with a negative value."""
     return _single(table_name, NON_NEGATIVE, F.count_if(F.col(col) < 0), df)
 
 
@@ -55,6 +57,7 @@ def check_unique(df: DataFrame, col: str = "sale_id", table_name: str = "silver.
 
 
 def check_not_future(df: DataFrame, as_of: dt.date, col: str = "sale_date", table_name: str = "silver.sales") -> DataFrame:
+    """Rows dated after `as_of`; NULL dates are not counted."""
     return _single(table_name, NOT_FUTURE, F.count_if(F.col(col) > F.lit(as_of)), df)
 
 

@@ -61,4 +61,5 @@ def conform_types(df: DataFrame, name_chars: int = PRODUCT_NAME_CHARS) -> DataFr
 
 
 def conform_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product catalog copied into the sink's declared column types."""
     return conform_types(read_table(spark, data_dir, "product_catalog"))

@@ -43,10 +43,12 @@ def watermark_range(control_df: DataFrame, source: DataFrame, pipeline: str, tab
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales source's high-water mark, taken before a copy."""
     return control.high_watermark(landing(spark, data_dir), WATERMARK_COL)
 
 
 def extract_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A full snapshot of the customer master with extract audit columns."""
     return control.extract_full(read_table(spark, data_dir, "customer_master"), RUN_BATCH, RUN_TS)
 
 
@@ -64,6 +66,7 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control table with the sources onboarded on the run date seeded."""
     return control.register_sources(read_table(spark, data_dir, "load_control"), NEW_SOURCES, RUN_TS)
 
 
@@ -73,6 +76,7 @@ def _copied_rows(spark: SparkSession, data_dir: str) -> tuple[int, object]:
 
 
 def advance_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control table after a successful sales copy moved exactly its watermark."""
     rows, high = _copied_rows(spark, data_dir)
     return control.advance_watermark(
         read_table(spark, data_dir, "load_control"), INCREMENTAL_PIPELINE, SOURCE_TABLE, high, rows, RUN_TS
@@ -80,6 +84,7 @@ def advance_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log with the start and end events of one sales copy appended."""
     rows, _ = _copied_rows(spark, data_dir)
     return control.append_run_log(
         read_table(spark, data_dir, "load_run_log"), control.load_events(SOURCE_TABLE, rows, RUN_TS, RUN_END_TS)
@@ -87,6 +92,7 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per control row, hours since its last load and counts of its logged runs."""
     return control.pipeline_health(
         read_table(spark, data_dir, "load_control"), read_table(spark, data_dir, "load_run_log"), RUN_TS
     )
@@ -164,6 +170,7 @@ def full_reload_job(
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference tables snapshotted into landing, with status and rows copied per table."""
     folder = run_folder(spark, "full_reload")
     return full_reload_job(
         spark, data_dir, RELOAD_TABLES, f"{folder}/landing", f"{folder}/run_log", RUN_BATCH, RUN_TS

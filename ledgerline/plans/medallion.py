@@ -289,6 +289,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows held by each medallion stage for all landed sales."""
     return layer_counts(landing(spark, data_dir), AS_OF)
 
 

@@ -57,28 +57,34 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_mtd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-date revenue per calendar day and region."""
     return M.period_to_date(fact(spark, data_dir), "month", REPORT_START, REPORT_END)
 
 
 def revenue_qtd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-to-date revenue per calendar day and region."""
     return M.period_to_date(fact(spark, data_dir), "quarter", REPORT_START, REPORT_END)
 
 
 def revenue_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date revenue per calendar day and region."""
     return M.period_to_date(fact(spark, data_dir), "year", REPORT_START, REPORT_END)
 
 
 def revenue_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly regional revenue beside the same month a year earlier."""
     return M.revenue_offset(fact(spark, data_dir), 12, REPORT_START, REPORT_END)
 
 
 def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly regional revenue growth against the same month a year earlier."""
     return M.revenue_offset(
         fact(spark, data_dir), 12, REPORT_START, REPORT_END, growth_col="revenue_yoy"
     )
 
 
 def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly regional revenue growth against the previous month."""
     return M.revenue_offset(
         fact(spark, data_dir), 1, REPORT_START, REPORT_END,
         offset_col="revenue_prior_month", growth_col="revenue_mom",
@@ -86,19 +92,23 @@ def revenue_mom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_rolling_3m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional revenue over the three calendar months ending with each month."""
     return M.revenue_rolling(fact(spark, data_dir), 3, REPORT_START, REPORT_END)
 
 
 def revenue_rolling_12m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional revenue over the twelve calendar months ending with each month."""
     return M.revenue_rolling(fact(spark, data_dir), 12, REPORT_START, REPORT_END)
 
 
 def customer_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense revenue rank of customer names, including customers without sales."""
     customers = read_table(spark, data_dir, "customer_master")
     return M.member_revenue_rank(fact(spark, data_dir), customers, "customer_id", "customer_name")
 
 
 def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense revenue rank of product names, including products without sales."""
     products = read_table(spark, data_dir, "product_catalog")
     return M.member_revenue_rank(fact(spark, data_dir), products, "product_id", "product_name")
 
@@ -131,16 +141,19 @@ def revenue_pct_of_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly regional revenue variance against plan."""
     return M.revenue_vs_target(fact(spark, data_dir), read_table(spark, data_dir, "revenue_targets"))
 
 
 def revenue_rag_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly regional revenue against plan with its red, amber or green status."""
     return M.revenue_vs_target(
         fact(spark, data_dir), read_table(spark, data_dir, "revenue_targets"), with_status=True
     )
 
 
 def dashboard_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard title for the 2024 selection."""
     return M.dashboard_title(fact(spark, data_dir), dt.date(SLICER_YEAR, 1, 1), dt.date(SLICER_YEAR, 12, 31))
 
 
@@ -186,14 +199,17 @@ def _access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secure_rows_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales visible to a caller whose login names a region."""
     return security.secure_rows_direct(fact(spark, data_dir), "region", DIRECT_PRINCIPAL)
 
 
 def secure_rows_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales in the regions the access map grants the dashboard user."""
     return security.secure_rows_mapped(fact(spark, data_dir), _access(spark, data_dir), DASHBOARD_USER)
 
 
 def bridge_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales reachable from the listed users through the region bridge, each once."""
     return security.bridge_filter(fact(spark, data_dir), _access(spark, data_dir), BRIDGE_USERS)
 
 
@@ -214,6 +230,7 @@ def apply_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lighting sales with customer, product and calendar attributes."""
     out = security.star_join(
         fact(spark, data_dir),
         read_table(spark, data_dir, "customer_master"),
@@ -228,20 +245,25 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: typed sales without a sale id."""
     return quality.check_not_null(typed_sales(spark, data_dir))
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: typed sales with a negative unit price."""
     return quality.check_non_negative(typed_sales(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: typed sales beyond one per sale id."""
     return quality.check_unique(typed_sales(spark, data_dir))
 
 
 def check_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: typed sales dated after the run date."""
     return quality.check_not_future(typed_sales(spark, data_dir), AS_OF)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality check: typed sales whose customer is not in the customer master."""
     return quality.check_foreign_key(typed_sales(spark, data_dir), read_table(spark, data_dir, "customer_master"))

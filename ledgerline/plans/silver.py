@@ -17,6 +17,7 @@ from ledgerline.sources.tables import read_table, run_folder
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sales table as copied from the source."""
     return read_table(spark, data_dir, "sale_landing")
 
 

@@ -10,6 +10,7 @@ BATCH_DIR = "batch"
 
 
 def batch_path(root: str, table: str, batch_id: str) -> str:
+    """The folder of one landed batch of a table."""
     return f"{root.rstrip('/')}/{table}/{BATCH_DIR}={batch_id}"
 
 
