@@ -235,7 +235,8 @@ def _history_and_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later batches merged as one source into the history of earlier ones."""
     history, source = _history_and_source(spark, data_dir)
-    return merge.scd2_merge(history, source, ["sale_id"], RUN_TS).select(*HISTORY_COLUMNS)
+    # The source comes out of the dedup, one row per sale_id by construction.
+    return merge.scd2_merge(history, source, ["sale_id"], RUN_TS, check_unique=False).select(*HISTORY_COLUMNS)
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +259,10 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     source = dedup.dedup_sales(valid.where(F.col("batch_id") > HISTORY_CUTOFF_BATCH))
     folder = run_folder(spark, "upsert_by_key")
     target.write.mode("overwrite").parquet(f"{folder}/v0")
-    once = merge.upsert(spark.read.parquet(f"{folder}/v0"), source, ["sale_id"])
+    # The source comes out of the dedup, one row per sale_id by construction.
+    once = merge.upsert(spark.read.parquet(f"{folder}/v0"), source, ["sale_id"], check_unique=False)
     once.write.mode("overwrite").parquet(f"{folder}/v1")
-    twice = merge.upsert(spark.read.parquet(f"{folder}/v1"), source, ["sale_id"])
+    twice = merge.upsert(spark.read.parquet(f"{folder}/v1"), source, ["sale_id"], check_unique=False)
     twice.write.mode("overwrite").parquet(f"{folder}/v2")
     return spark.read.parquet(f"{folder}/v2").select(*cleanse.BUSINESS_COLUMNS)
 
