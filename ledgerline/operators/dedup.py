@@ -41,8 +41,9 @@ def latest_by_max(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
     along in the struct; rows tied on every ordering column are decided by
     them, so tied rows must be interchangeable.
     """
+    ordering = [c for c in order_cols if c not in keys]  # key columns are constant within a group
     payload = [c for c in df.columns if c not in keys and c not in order_cols]
-    fields = list(order_cols) + payload
+    fields = ordering + payload
     return (
         df.groupBy(*keys)
         .agg(F.max(F.struct(*fields)).alias("_latest"))

@@ -71,12 +71,12 @@ def bronze_as_landed(bronze_df: DataFrame) -> DataFrame:
 def batch_versions(valid: DataFrame) -> DataFrame:
     """One row per (sale, batch): the batch's newest valid version, stamped with the batch time.
 
-    Late rows count in the batch where they landed. The shuffle on `sale_id`
-    is shared with the Type 2 walk that follows, which is partitioned by the
-    same key.
+    Late rows count in the batch where they landed. The pick is an aggregate
+    with partial maxima taken before the shuffle, so however often one sale is
+    re-sent, the Type 2 walk that follows sees at most one row per sale and
+    batch.
     """
-    by_sale = valid.repartition("sale_id")
-    per_batch = dedup.dedup_latest(by_sale, ["sale_id", "batch_id"], dedup.latest_sale_order())
+    per_batch = dedup.latest_by_max(valid, ["sale_id", "batch_id"], dedup.LATEST_SALE_ORDER_COLUMNS)
     return per_batch.select(*cleanse.BUSINESS_COLUMNS, batch_day_start("batch_id").alias("_t"))
 
 
