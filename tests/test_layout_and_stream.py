@@ -96,3 +96,20 @@ def test_stream_crash_after_write_replays_without_duplicates(spark, sf001):
     run_bronze_stream(spark, f"{root}/s", src.schema, sink, "dbo.sales", 4, after_write=crash_once)
     assert seen.count(1) == 2
     assert same_multiset(read_bronze_stream(spark, sink), bronze.bronze_rows(src, "dbo.sales"))
+
+
+def test_gold_job_writes_fact_monthly_and_calendar(spark, sf001):
+    import datetime as dt
+
+    from ledgerline.operators import merge
+    from ledgerline.plans.medallion import gold_job, silver_history
+
+    current = merge.current_rows(silver_history(landing(spark, sf001), AS_OF))
+    paths = gold_job(current, f"{run_folder(spark, 'test-gold')}/gold", dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc), "R1")
+    fact_rows = spark.read.parquet(paths["fact_sales"])
+    assert fact_rows.count() == current.count() and 1 < len(data_files(paths["fact_sales"])) <= 8
+    assert spark.read.parquet(paths["dim_date"]).count() == 4748
+    monthly_files = data_files(paths["agg_sales_monthly"])
+    assert len(monthly_files) == 1
+    keys = [(r["year_month"], r["region"]) for r in pq.read_table(monthly_files[0]).to_pylist()]
+    assert keys == sorted(keys)

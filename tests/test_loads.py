@@ -34,3 +34,19 @@ def test_rerun_after_a_stop_replaces_the_batch(spark, sf001):
     log = spark.read.parquet(second["log"])
     assert log.count() == read_table(spark, sf001, "load_run_log").count() + 2
     assert {r.status for r in log.orderBy(F.col("log_id").desc()).limit(2).collect()} == {"RUNNING", "SUCCESS"}
+
+
+def test_full_reload_reports_an_unreadable_table_and_loads_the_rest(spark, sf001):
+    folder = run_folder(spark, "test-reload")
+    out = loads.full_reload_job(
+        spark, sf001, ["customer_master", "no_such_table", "region_access"], f"{folder}/landing",
+        f"{folder}/log", "R20250701", RUN_TS,
+    )
+    got = {r.table_name: (r.status, r.rows_copied) for r in out.collect()}
+    assert got["no_such_table"] == ("FAILED", 0)
+    assert got["customer_master"] == ("SUCCESS", read_table(spark, sf001, "customer_master").count())
+    assert got["region_access"] == ("SUCCESS", read_table(spark, sf001, "region_access").count())
+    log = spark.read.parquet(f"{folder}/log")
+    assert log.count() == 6
+    failed = log.where(F.col("status") == "FAILED").collect()
+    assert len(failed) == 1 and failed[0].table_name == "no_such_table" and failed[0].error_message
