@@ -37,10 +37,18 @@ def int_div(numerator: str, denominator: str) -> Column:
 
 
 def hour_boundaries(start: str | Column, end: str | Column) -> Column:
-    """Number of hour boundaries crossed from `start` to `end` (10:59 to 11:01 is 1)."""
-    s = F.date_trunc("hour", _col(start))
-    e = F.date_trunc("hour", _col(end))
-    return F.timestamp_diff("HOUR", s, e)
+    """Number of UTC hour boundaries crossed from `start` to `end` (10:59 to 11:01 is 1).
+
+    Computed on epoch microseconds, so the session time zone (which may be
+    offset by a fraction of an hour) does not move the boundaries.
+    """
+    hour = F.lit(3_600_000_000)
+
+    def whole_hours(ts: Column) -> Column:
+        micros = F.unix_micros(ts)
+        return ((micros - F.pmod(micros, hour)) / hour).cast("long")
+
+    return whole_hours(_col(end)) - whole_hours(_col(start))
 
 
 def whole_dollars(amount: str | Column) -> Column:

@@ -24,6 +24,18 @@ def test_utc_date_and_batch_day_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_hour_boundaries_are_utc_hours_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 1, 1, 10, 59, tzinfo=UTC), dt.datetime(2024, 1, 1, 11, 1, tzinfo=UTC))],
+            "a timestamp, b timestamp",
+        )
+        assert df.select(hour_boundaries("a", "b").alias("h")).collect()[0].h == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_hour_boundaries_count_crossed_hours(spark):
     df = spark.createDataFrame(
         [(dt.datetime(2024, 1, 1, 10, 59), dt.datetime(2024, 1, 1, 11, 1)),
