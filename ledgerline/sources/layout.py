@@ -134,8 +134,12 @@ def partitioned_copy(
     """
     spark = df.sparkSession
     rows = df.withColumn(range_name, range_col).withColumn("range_id", range_id(F.col(range_name), bounds))
+    # Spark's bucket of a row is pmod(hash(col), buckets); shuffling on (range, bucket) first
+    # gives each bucket file of each range one writer instead of one per input task.
+    bucket = F.pmod(F.hash(F.col(hash_col)), F.lit(buckets))
     (
-        rows.write.mode("overwrite")
+        rows.repartition("range_id", bucket)
+        .write.mode("overwrite")
         .partitionBy("range_id")
         .bucketBy(buckets, hash_col)
         .sortBy(hash_col)
