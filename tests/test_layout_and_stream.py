@@ -113,3 +113,15 @@ def test_gold_job_writes_fact_monthly_and_calendar(spark, sf001):
     assert len(monthly_files) == 1
     keys = [(r["year_month"], r["region"]) for r in pq.read_table(monthly_files[0]).to_pylist()]
     assert keys == sorted(keys)
+
+
+def test_partitioned_copy_writes_one_file_per_bucket_and_range(spark, sf001):
+    f = fact(spark, sf001)
+    out = f"{run_folder(spark, 'test-buckets')}/copy"
+    copied = layout.partitioned_copy(f, F.year("sale_date"), [2020, 2021, 2022, 2023, 2024, 2025], "customer_id", 4,
+                                     "test_fact_by_year", out)
+    assert copied.drop("year", "range_id").exceptAll(f).isEmpty() and copied.count() == f.count()
+    per_range = {}
+    for path in data_files(out):
+        per_range.setdefault(os.path.basename(os.path.dirname(path)), []).append(path)
+    assert per_range and all(len(files) <= 4 for files in per_range.values())
