@@ -26,6 +26,7 @@ from ledgerline.llm.text import grouped
 
 BUNDLE_BYTES = 16 << 20
 BUNDLE_ROWS = 1 << 16
+WHOLE = -1
 
 ENTRIES = "slice int, bundle long, keys binary, notes binary"
 
@@ -42,6 +43,16 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
+def pack_notes(notes: np.ndarray) -> bytes:
+    """Numbers as byte planes, whose upper ones are mostly zero."""
+    return np.ascontiguousarray(notes).view(np.uint8).reshape(-1, notes.itemsize).T.tobytes()
+
+
+def unpack_notes(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1) if data else np.zeros((np.dtype(kind).itemsize, 0), np.uint8)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """The rows in bundles bounded by bytes of text and rows; a longer document is a bundle of its own."""
     for batch in batches:
@@ -93,7 +104,14 @@ def entry_rows(bundle: int, keys: np.ndarray, notes: np.ndarray, slices: int) ->
     rows = [(i, k, n) for i, (k, n) in enumerate(zip(np.split(keys, edges), np.split(notes, edges), strict=True)) if len(k)]
     return pa.RecordBatch.from_arrays([
         pa.array([i for i, _, _ in rows], pa.int32()), pa.array([bundle] * len(rows), pa.int64()),
-        pa.array([pack_keys(k) for _, k, _ in rows], pa.binary()), pa.array([n.tobytes() for _, _, n in rows], pa.binary()),
+        pa.array([pack_keys(k) for _, k, _ in rows], pa.binary()), pa.array([pack_notes(n) for _, _, n in rows], pa.binary()),
+    ], ["slice", "bundle", "keys", "notes"])
+
+
+def entry_row(number: int, bundle: int, keys: np.ndarray, notes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array([number], pa.int32()), pa.array([bundle], pa.int64()),
+        pa.array([pack_keys(keys)], pa.binary()), pa.array([pack_notes(notes)], pa.binary()),
     ], ["slice", "bundle", "keys", "notes"])
 
 
@@ -110,31 +128,33 @@ def ask(docs: DataFrame, text: str, keys_of: Callable[[pa.RecordBatch], tuple[np
 
 def answer(
     entries: DataFrame, note: str, reply: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
+    whole: bool = False,
 ) -> DataFrame:
     """Answer for each slice, and return to each bundle the keys worth knowing there.
 
     `reply` gets all entries of a task as two arrays, the keys and their notes (of numpy
-    type `note`), and returns which entries to send back and a note for every entry.
+    type `note`), and returns which entries to send back and a note for every entry. With
+    `whole`, bundle WHOLE also gets every distinct key with its note.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(s, b, unpack_keys(k), np.frombuffer(n, note)) for batch in batches
+        rows = [(s, b, unpack_keys(k), unpack_notes(n, note)) for batch in batches
                 for s, b, k, n in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
         if not rows:
             return
         keys, notes = np.concatenate([r[2] for r in rows]), np.concatenate([r[3] for r in rows])
         back, told = reply(keys, notes)
+        if whole:
+            order, runs = grouped(keys)
+            first = order[runs]
+            yield entry_row(rows[0][0], WHOLE, keys[first], told[first])
         at = 0
         for number, bundle, own, _ in rows:
             part = slice(at, at + len(own))
             at += len(own)
             chosen = back[part]
             if chosen.any():
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([number], pa.int32()), pa.array([bundle], pa.int64()),
-                    pa.array([pack_keys(own[chosen])], pa.binary()),
-                    pa.array([told[part][chosen].tobytes()], pa.binary()),
-                ], ["slice", "bundle", "keys", "notes"])
+                yield entry_row(number, bundle, own[chosen], told[part][chosen])
 
     return entries.repartition(slices_of(entries), "slice").mapInArrow(work, ENTRIES)
 
@@ -159,7 +179,7 @@ def tell(
         for name, data in zip(*(left.column(c).to_pylist() for c in ("bundle", "documents")), strict=True):
             rows = right.sort_by("slice")
             keys = [unpack_keys(x) for x in rows.column("keys").to_pylist()]
-            notes = [np.frombuffer(x, note) for x in rows.column("notes").to_pylist()]
+            notes = [unpack_notes(x, note) for x in rows.column("notes").to_pylist()]
             documents = pa.ipc.open_stream(data).read_next_batch()
             out.append(use(name, documents, np.concatenate([np.zeros(0, np.uint64), *keys]),
                        np.concatenate([np.zeros(0, note), *notes])))

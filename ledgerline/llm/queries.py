@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import packing, repeated_passages, similarity_join, token_counts, token_store
+from ledgerline.llm import (
+    decontamination, language_id, language_model, packing, quality_rules, repeated_passages, similarity_join, token_counts, token_store,
+)
 from ledgerline.llm.word_encoder import tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
 
@@ -28,11 +30,21 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _definition("byte_bpe_50k.json"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether fixed rules and its distance from usual documents let it pass."""
+    return quality_rules.judge_documents(read_table(spark, data_dir, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in passages found elsewhere, and a digest of the rest."""
     return repeated_passages.repeated_words(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, also with some words replaced."""
+    return decontamination.leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the smallest id of the near copies that links lead to."""
     return similarity_join.similar_documents(read_table(spark, data_dir, "documents"))
@@ -50,3 +62,20 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "token-store")
     token_store.write_token_store(read_table(spark, data_dir, "documents"), path, _definition("word_bpe_49k.json"), STORED_END)
     return token_store.read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _fold(folds: int, chosen: int) -> Column:
+    """Whether a document falls into one of several folds by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == chosen
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document; a tenth of them is held out from what the models learn."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(10, 0))
+    return language_model.score_documents(docs, "held_out")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of them is held out from what the network learns."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3, 1))
+    return language_id.identify_languages(docs, "held_out")

@@ -113,7 +113,7 @@ def count_tokens(
             notes = np.split(told, np.cumsum([len(x) for x in sizes])[:-1])
             yield pa.RecordBatch.from_arrays([
                 batch.column("slice"), batch.column("bundle"), pa.array([b""] * batch.num_rows, pa.binary()),
-                pa.array([x.tobytes() for x in notes], pa.binary()),
+                pa.array([ck.pack_notes(x) for x in notes], pa.binary()),
             ], ["slice", "bundle", "keys", "notes"])
 
     def total(_: int, batch: pa.RecordBatch, __: np.ndarray, pieces: np.ndarray) -> pa.RecordBatch:
