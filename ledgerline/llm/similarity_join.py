@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import corpus_keys as ck
@@ -90,7 +90,7 @@ def _signatures(tokens: np.ndarray, spread: np.ndarray, size: int, percent: int,
 
 
 def _candidates(docs: DataFrame, text: str, shingle: int, percent: int, frequent: int) -> DataFrame:
-    """Sets that share an index entry with another document: key_a, key_b, size, shingles, entries."""
+    """Sets that share an index entry with another document: key_a, key_b, size, held (shingles that others hold), shingles, entries."""
 
     def spread_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, hashes = _shingles(words(batch.column(text), lower=True), shingle)
@@ -120,14 +120,14 @@ def _candidates(docs: DataFrame, text: str, shingle: int, percent: int, frequent
             row = documents[part[0]]
             entries = _signatures(hashes[part], spread[at[part]], int(sizes[row]), percent, frequent)
             if len(entries):
-                rows.append((key_a[row], key_b[row], sizes[row], hashes[starts[row]:ends[row]].view(np.int64), entries.view(np.int64)))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                rows.append((key_a[row], key_b[row], sizes[row], known[row], hashes[starts[row]:ends[row]].view(np.int64), entries.view(np.int64)))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-            ["key_a", "key_b", "size", "shingles", "entries"])
+            ["key_a", "key_b", "size", "held", "shingles", "entries"])
 
     told = ck.answer(ck.ask(docs, text, spread_of), "<u4", shared)
-    schema = "key_a long, key_b long, size long, shingles array<long>, entries array<long>"
+    schema = "key_a long, key_b long, size long, held long, shingles array<long>, entries array<long>"
     return ck.tell(docs, text, told, "<u4", schema, index)
 
 
@@ -144,29 +144,31 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _fits(percent: int):
-    """Whether two sizes allow the similarity at all."""
-    return F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent
+def _fits(percent: int) -> Column:
+    """Whether two sets can be similar enough: what they share is at most what either shares with any other."""
+    common = F.least("size", "size_b", "held", "held_b")
+    return common * 100 >= (F.col("size") + F.col("size_b") - common) * percent
 
 
 def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links between sets to connect all that are linked; entries: entry, a, size."""
+    """Enough links between sets to connect all that are linked; entries: entry, a, size, held."""
     links, roots = None, None
     for turn in range(STAR_ROUNDS + 1):
         rows = entries.withColumn("root", F.col("a")) if roots is None else (
-            entries.join(roots, entries.a == roots.node, "left").select("entry", "a", "size", F.coalesce("root", "a").alias("root")))
+            entries.join(roots, entries.a == roots.node, "left").select("entry", "a", "size", "held", F.coalesce("root", "a").alias("root")))
         if turn:
             open_entries = rows.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
             rows = written(rows.join(open_entries.select("entry"), "entry"), "open-entries")
         if turn < STAR_ROUNDS:
             lead = rows.groupBy("entry").agg(F.min_by(
-                F.struct("a", "size", "root"), F.xxhash64("a", F.lit(turn))).alias("lead"))
-            lead = lead.select("entry", F.col("lead.a").alias("b"), F.col("lead.size").alias("size_b"), F.col("lead.root").alias("root_b"))
+                F.struct("a", "size", "held", "root"), F.xxhash64("a", "entry", F.lit(turn))).alias("lead"))
+            lead = lead.select("entry", F.col("lead.a").alias("b"), F.col("lead.size").alias("size_b"),
+                               F.col("lead.held").alias("held_b"), F.col("lead.root").alias("root_b"))
             pairs = rows.join(lead, "entry").where((F.col("root") != F.col("root_b")) & _fits(percent))
         else:
             # Only sets of different components are left to compare, each pair at its first common entry.
             own = rows.join(rows.groupBy("a").agg(F.sort_array(F.collect_list("entry")).alias("entries")), "a")
-            other = own.select(*(F.col(c).alias(f"{c}_b") for c in ("entry", "a", "size", "root", "entries"))).withColumn("b", F.col("a_b"))
+            other = own.select(*(F.col(c).alias(f"{c}_b") for c in ("entry", "a", "size", "held", "root", "entries"))).withColumn("b", F.col("a_b"))
             first = F.element_at(F.array_sort(F.array_intersect("entries", "entries_b")), 1) == F.col("entry")
             pairs = own.join(other, (F.col("entry") == F.col("entry_b")) & (F.col("a") < F.col("b"))
                              & (F.col("root") != F.col("root_b")) & _fits(percent) & first)
@@ -203,8 +205,8 @@ def similar_documents(
     classes = members.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min(doc_id).alias("set"))
     candidates = written(
         _candidates(docs, text, shingle, percent, frequent).dropDuplicates(["key_a", "key_b"]).join(classes, ["key_a", "key_b"])
-        .where(F.col("set").isNotNull()).select("set", "size", "shingles", "entries"), "candidate-sets")
-    entries = candidates.select(F.explode("entries").alias("entry"), F.col("set").alias("a"), "size")
+        .where(F.col("set").isNotNull()).select("set", "size", "held", "shingles", "entries"), "candidate-sets")
+    entries = candidates.select(F.explode("entries").alias("entry"), F.col("set").alias("a"), "size", "held")
     repeated = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     entries = written(entries.join(repeated, "entry"), "index-entries")
     roots = _links(entries, candidates.select("set", "shingles"), percent)
