@@ -68,7 +68,9 @@ def rounded_quotient(numerator: str, denominator: str, scale: int, precision: in
     """
     unit = 10 ** scale
     scaled = f"CAST(abs({numerator}) * {unit} AS DECIMAL(38,0))"
-    magnitude = f"((2 * {scaled} + ({denominator})) div (2 * ({denominator})))"
+    # `div` would give a 64-bit number, so the remainder is taken off before an exact decimal division.
+    doubled, divisor = f"(2 * {scaled} + ({denominator}))", f"CAST(2 * ({denominator}) AS DECIMAL(20,0))"
+    magnitude = f"CAST(({doubled} - {doubled} % {divisor}) / {divisor} AS DECIMAL(38,0))"
     signed = f"CASE WHEN ({numerator}) < 0 THEN -{magnitude} ELSE {magnitude} END"
     return F.expr(
         f"CASE WHEN ({denominator}) <> 0 THEN CAST({signed} AS DECIMAL(38,0)) / {unit} END"

@@ -94,7 +94,7 @@ def top_expensive_queries(stats: DataFrame, texts: DataFrame, k: int = 20) -> Da
         "execution_count", "avg_logical_reads", "avg_cpu_ms",
     ).limit(k)
     return (
-        F.broadcast(top).join(texts.select("sql_handle", "text"), "sql_handle", "left")
+        texts.select("sql_handle", "text").join(F.broadcast(top), "sql_handle")
         .select(
             "sql_handle", "statement_start_offset", "statement_end_offset", "avg_ms", "execution_count",
             "avg_logical_reads", "avg_cpu_ms", statement_text().alias("statement_text"),

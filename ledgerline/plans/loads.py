@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline.operators import control
 from ledgerline.plans.settings import (
@@ -30,15 +32,18 @@ NEW_SOURCES = [
 RELOAD_TABLES = ["customer_master", "product_catalog", "revenue_targets", "region_access"]
 
 
-def _first(df: DataFrame):
-    row = df.first()
-    return None if row is None else row[0]
+def _first_time(df: DataFrame) -> dt.datetime | None:
+    """The time in the first row, with its zone, so that an hour a driver's clock repeats stays itself."""
+    row = df.select(F.unix_micros(df[0])).first()
+    if row is None or row[0] is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row[0])
 
 
 def watermark_range(control_df: DataFrame, source: DataFrame, pipeline: str, table: str, col: str):
     """(low, high): the stored watermark and the source's high-water mark, fixed now."""
-    low = _first(control.stored_watermark(control_df, pipeline, table))
-    high = _first(control.high_watermark(source, col))
+    low = _first_time(control.stored_watermark(control_df, pipeline, table))
+    high = _first_time(control.high_watermark(source, col))
     return low, high
 
 
@@ -116,7 +121,12 @@ def incremental_load_job(
     started_log = control.append_run_log(log_df, control.load_events(table, 0, started, ended)[:1])
     started_log.write.mode("overwrite").parquet(paths["log_start"])
     copied = control.extract_incremental(source, col, low, high, batch_id, started)
-    batch_dir, rows = landing_zone.write_landing_counted(copied, landing_root, table.replace(".", "_"), batch_id)
+    try:
+        batch_dir, rows = landing_zone.write_landing_counted(copied, landing_root, table.replace(".", "_"), batch_id)
+    except Exception as exc:
+        control.append_run_log(spark.read.parquet(paths["log_start"]), [(table, "FAILED", 0, ended, str(exc))]) \
+            .write.mode("overwrite").parquet(paths["log"])
+        raise
     control.advance_watermark(control_df, pipeline, table, high, rows, started) \
         .write.mode("overwrite").parquet(paths["control"])
     control.append_run_log(spark.read.parquet(paths["log_start"]), [(table, "SUCCESS", rows, ended, None)]) \
@@ -136,6 +146,19 @@ def incremental_load_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["batch"])
 
 
+RUN_LOG_SCHEMA = "log_id long, table_name string, status string, rows_copied long, run_at timestamp, error_message string"
+
+
+def _last_log_id(spark: SparkSession, path: str) -> int:
+    """The highest id in a run log, or 0 before its first run."""
+    try:
+        return spark.read.schema(RUN_LOG_SCHEMA).parquet(path).agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
 def full_reload_job(
     spark: SparkSession, data_dir: str, tables: list[str], landing_root: str, log_path: str,
     batch_id: str, ts: dt.datetime,
@@ -143,27 +166,29 @@ def full_reload_job(
     """Snapshot each listed table into landing; report status and rows copied per table.
 
     A table that cannot be read or written is reported FAILED with 0 rows and
-    the others carry on. Start and end events of every table go to the run
-    log at `log_path`, one partition per table so a re-run replaces its rows.
+    the others carry on. The run log at `log_path` only grows: each table's start
+    is added before its copy and its end after it, with rising ids, so a run that
+    is cut short leaves a trace and earlier runs stay.
     """
     results = []
+    log_id = _last_log_id(spark, log_path)
+
+    def log(event: tuple) -> None:
+        nonlocal log_id
+        log_id += 1
+        spark.createDataFrame([(log_id, *event)], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
     for table in tables:
+        log(control.load_events(table, 0, ts, ts)[0])
         try:
             snapshot = control.extract_full(read_table(spark, data_dir, table), batch_id, ts)
             _, rows = landing_zone.write_landing_counted(snapshot, landing_root, table, batch_id)
             results.append((table, "SUCCESS", rows, None))
         except Exception as exc:
             # A table that fails to copy is reported; the remaining tables still load.
-            results.append((table, "FAILED", 0, str(exc)[:4000]))
-    events = []
-    for table, status, rows, error in results:
-        events += control.load_events(table, rows, ts, ts, ok=status == "SUCCESS", error=error)
-    log = spark.createDataFrame(
-        [(i + 1, *e) for i, e in enumerate(events)],
-        "log_id long, table_name string, status string, rows_copied long, run_at timestamp, error_message string",
-    )
-    log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name") \
-        .parquet(log_path)
+            results.append((table, "FAILED", 0, str(exc)))
+        _, status, rows, error = results[-1]
+        log(control.load_events(table, rows, ts, ts, ok=status == "SUCCESS", error=error)[1])
     return spark.createDataFrame(
         [(t, s, r) for t, s, r, _ in results], "table_name string, status string, rows_copied long"
     )

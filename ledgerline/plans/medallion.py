@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import batch_day_start
@@ -38,22 +38,18 @@ QUARANTINE_COLUMNS = cleanse.TYPED_COLUMNS + ["_quarantine_reason", "_failed_rul
 def bronze_ingest_job(landed: DataFrame, out: str, source_table: str = SOURCE_TABLE) -> int:
     """Load landed batches into the bronze table at `out`; return its row count.
 
-    With a full batch among them the table is rebuilt from the latest full
-    batch on; otherwise each batch replaces only its own partition, so a
-    replayed batch is never doubled.
+    Each delivered batch replaces only its own partition, so replaying one
+    neither doubles it nor touches later batches. That a full batch takes the
+    place of everything before it is applied when the table is read.
     """
-    rows = bronze.bronze_rows(landed, source_table)
-    has_full = not landed.where(F.col("load_type") == "full").isEmpty()
-    writer = rows.hint("rebalance", "_batch_id").write.partitionBy("_batch_id").mode("overwrite")
-    if not has_full:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(out)
-    return landed.sparkSession.read.parquet(out).count()
+    rows = bronze.bronze_rows(landed, source_table).hint("rebalance", "_batch_id")
+    rows.write.partitionBy("_batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out)
+    return read_bronze(landed.sparkSession, out).count()
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze rows with the audit columns last, in their written order."""
-    df = spark.read.parquet(path)
+    """Bronze rows from the latest full batch on, with the audit columns last."""
+    df = bronze.live_batches(spark.read.parquet(path), "_batch_id", "_load_type")
     business = [c for c in df.columns if c not in bronze.AUDIT_COLUMNS]
     return df.select(*business, *bronze.AUDIT_COLUMNS)
 
@@ -105,32 +101,27 @@ def silver_job(
     `<out>/history` (a new location: the previous history may be an input).
     Re-running processed batches against the written history changes nothing.
 
-    The landed rows are typed twice (quarantine write, history write); the
-    stage counts come with them: typed, valid and rejected rows are observed
-    during the quarantine write, versions are counted on the written history,
-    and the bronze count reads only the batch columns.
+    The stage counts come from one aggregate over the typed rows, so a batch
+    without rejects is counted like any other; versions are counted on the
+    written history, and the bronze count reads only the batch columns.
     """
     spark = landed.sparkSession
     valid = cleanse.is_valid(as_of)
-    stages = Observation("silver_stages")
-    typed = cleanse.type_sales(landed).observe(
-        stages,
-        F.count(F.lit(1)).alias("typed"),
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("quarantined"),
-    )
+    typed = cleanse.type_sales(landed)
     append_batches(cleanse.quarantine_rows(typed, as_of), f"{out}/quarantine", "batch_id", skip_empty=False)
-    observed = stages.get
+    stages = typed.agg(
+        F.count("*").alias("typed"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("quarantined")
+    ).first()
     silver_history(landed, as_of, history).write.mode("overwrite").parquet(f"{out}/history")
     versions = spark.read.parquet(f"{out}/history").agg(
         F.count(F.lit(1)).alias("history_versions"), F.count_if("_is_current").alias("current_versions")
     ).first()
     counts = {
-        "landed": observed["typed"],
+        "landed": stages["typed"],
         "bronze": bronze.live_batches(landed.select("batch_id", "load_type")).count(),
-        "typed": observed["typed"],
-        "valid": observed["valid"],
-        "quarantined": observed["quarantined"],
+        "typed": stages["typed"],
+        "valid": stages["valid"],
+        "quarantined": stages["quarantined"],
         "history_versions": versions["history_versions"],
         "current_versions": versions["current_versions"],
     }
@@ -140,17 +131,19 @@ def silver_job(
 # ---------------------------------------------------------------- gold
 
 
-def gold_job(current: DataFrame, out: str, loaded_at: dt.datetime, batch_id: str) -> dict[str, str]:
+def gold_job(current: DataFrame, out: str, loaded_at: dt.datetime, batch_id: str, files: int | None = None) -> dict[str, str]:
     """Write fact_sales, agg_sales_monthly and dim_date under `out`, replacing earlier contents.
 
     The fact is Z-ordered on (sale_date, region), the aggregate clustered on
     (year_month, region) and the calendar on date_key, so readers filtering on
-    those columns skip files.
+    those columns skip files. The fact gets `files` files, by default one for
+    each shuffle partition of the session, so that the write grows with it.
     """
     spark = current.sparkSession
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     fact = gold.stamp(gold.build_fact(current.select(*cleanse.BUSINESS_COLUMNS)), loaded_at, batch_id)
     paths = {name: f"{out}/{name}" for name in ("fact_sales", "agg_sales_monthly", "dim_date")}
-    zorder_write(fact, ["sale_date", "region"], paths["fact_sales"], files=8)
+    zorder_write(fact, ["sale_date", "region"], paths["fact_sales"], files=files)
     monthly = gold.stamp(gold.monthly_sales(spark.read.parquet(paths["fact_sales"])), loaded_at, batch_id)
     write_clustered(monthly, ["year_month", "region"], paths["agg_sales_monthly"])
     write_clustered(gold.build_dim_date(spark), ["date_key"], paths["dim_date"])

@@ -63,7 +63,9 @@ def read_landing(spark: SparkSession, root: str, table: str, batch_id: str) -> D
     """
     try:
         return spark.read.option("recursiveFileLookup", "true").parquet(batch_path(root, table, batch_id))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         everything = spark.read.parquet(f"{root.rstrip('/')}/{table}")
         return everything.where(F.col(BATCH_DIR) == batch_id).drop(BATCH_DIR)
 

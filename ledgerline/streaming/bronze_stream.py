@@ -10,7 +10,7 @@ written to bronze. Exactly-once output comes from two pieces:
   micro-batch id) with dynamic partition overwrite, so a replay replaces
   exactly what its earlier attempt wrote and nothing else.
 
-A full landing batch replaces everything loaded before it. The sink keeps
+A batch that is landed again replaces its earlier delivery, and a full landing batch replaces everything loaded before it. The sink keeps
 every micro-batch's rows and `read_bronze_stream` applies that rule when
 reading, so the result does not depend on the order in which files arrive or
 on micro-batch sizes.
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from ledgerline.operators import bronze
 
 EPOCH_COL = "_stream_epoch"
+DELIVERY_COLS = ["_delivery", "_delivered_at"]
 
 
 def _write_micro_batch(source_table: str, sink: str, after_write: Callable[[int], None] | None):
@@ -66,9 +67,14 @@ def run_bronze_stream(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # All files of one write carry its id in their names; that id tells two deliveries of a batch apart.
+    landed = reader.parquet(landing_dir).select(
+        "*",
+        F.regexp_extract("_metadata.file_name", r"part-\d+-([0-9a-f-]{36})", 1).alias("_delivery"),
+        F.col("_metadata.file_modification_time").alias("_delivered_at"),
+    )
     query = (
-        reader.parquet(landing_dir)
-        .writeStream.foreachBatch(_write_micro_batch(source_table, sink, after_write))
+        landed.writeStream.foreachBatch(_write_micro_batch(source_table, sink, after_write))
         .option("checkpointLocation", f"{sink}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -77,8 +83,10 @@ def run_bronze_stream(
 
 
 def read_bronze_stream(spark: SparkSession, sink: str) -> DataFrame:
-    """The bronze table held by a stream sink: every batch from the latest full one on."""
+    """The bronze table held by a stream sink: the last delivery of every batch from the latest full one on."""
     stored = spark.read.parquet(sink).drop(EPOCH_COL)
+    last = stored.groupBy("_batch_id").agg(F.max_by("_delivery", F.struct("_delivered_at", "_delivery")).alias("_delivery"))
+    stored = stored.join(last, ["_batch_id", "_delivery"], "left_semi").drop(*DELIVERY_COLS)
     latest_full = stored.where(F.col("_load_type") == "full").agg(F.max("_batch_id")).scalar()
     live = stored.where(F.coalesce(F.col("_batch_id") >= latest_full, F.lit(True)))
     business = [c for c in stored.columns if c not in bronze.AUDIT_COLUMNS]
