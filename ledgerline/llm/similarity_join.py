@@ -13,7 +13,8 @@ The join indexes few shingles of each set and loses no link:
 - Every candidate pair is verified on the whole sets. In each index entry all sets are
   first compared with one of them; what links becomes one component, and after that
   only sets of different components are compared. Thousands of near copies thus need
-  about as many comparisons as there are copies.
+  about as many comparisons as there are copies. Sets that resemble a large component
+  without joining it are first held against its members by parity sketches.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SHINGLE = 5
 PERCENT = 80
 FREQUENT = 10_000
 STAR_ROUNDS = 2
+SKETCH_BITS = 1024
 
 
 def _shingles(text: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,12 @@ def _set_keys(documents: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.
     return sizes, *keys
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each bit; two sketches differ in no more bits than their sets in tokens."""
+    odd = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _pairs_by_class(tokens: np.ndarray, classes: int, salt: int) -> np.ndarray:
     """One hash for each pair of tokens of the same class."""
     kind = (mix(tokens) % np.uint64(classes)).astype(np.int64)
@@ -90,7 +98,10 @@ def _signatures(tokens: np.ndarray, spread: np.ndarray, size: int, percent: int,
 
 
 def _candidates(docs: DataFrame, text: str, shingle: int, percent: int, frequent: int) -> DataFrame:
-    """Sets that share an index entry with another document: key_a, key_b, size, held (shingles that others hold), shingles, entries."""
+    """Sets that share an index entry with another document.
+
+    Columns: key_a, key_b, size, held (shingles that others hold), shingles, sketch, entries.
+    """
 
     def spread_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         _, hashes = _shingles(words(batch.column(text), lower=True), shingle)
@@ -120,14 +131,15 @@ def _candidates(docs: DataFrame, text: str, shingle: int, percent: int, frequent
             row = documents[part[0]]
             entries = _signatures(hashes[part], spread[at[part]], int(sizes[row]), percent, frequent)
             if len(entries):
-                rows.append((key_a[row], key_b[row], sizes[row], known[row], hashes[starts[row]:ends[row]].view(np.int64), entries.view(np.int64)))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                whole = hashes[starts[row]:ends[row]]
+                rows.append((key_a[row], key_b[row], sizes[row], known[row], whole.view(np.int64), _sketch(whole), entries.view(np.int64)))
+        kinds = [*[pa.int64()] * 4, *[pa.list_(pa.int64())] * 3]
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-            ["key_a", "key_b", "size", "held", "shingles", "entries"])
+            ["key_a", "key_b", "size", "held", "shingles", "sketch", "entries"])
 
     told = ck.answer(ck.ask(docs, text, spread_of), "<u4", shared)
-    schema = "key_a long, key_b long, size long, held long, shingles array<long>, entries array<long>"
+    schema = "key_a long, key_b long, size long, held long, shingles array<long>, sketch array<long>, entries array<long>"
     return ck.tell(docs, text, told, "<u4", schema, index)
 
 
@@ -150,6 +162,12 @@ def _fits(percent: int) -> Column:
     return common * 100 >= (F.col("size") + F.col("size_b") - common) * percent
 
 
+def _near(percent: int) -> Column:
+    """Whether the sketches differ in few enough bits: similar sets share percent / (100 + percent) of their summed sizes."""
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return apart * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent)
+
+
 def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links between sets to connect all that are linked; entries: entry, a, size, held."""
     links, roots = None, None
@@ -167,11 +185,12 @@ def _links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pairs = rows.join(lead, "entry").where((F.col("root") != F.col("root_b")) & _fits(percent))
         else:
             # Only sets of different components are left to compare, each pair at its first common entry.
-            own = rows.join(rows.groupBy("a").agg(F.sort_array(F.collect_list("entry")).alias("entries")), "a")
-            other = own.select(*(F.col(c).alias(f"{c}_b") for c in ("entry", "a", "size", "held", "root", "entries"))).withColumn("b", F.col("a_b"))
+            own = rows.join(rows.groupBy("a").agg(F.sort_array(F.collect_list("entry")).alias("entries")), "a").join(
+                sets.select(F.col("set").alias("a"), "sketch"), "a")
+            other = own.select(*(F.col(c).alias(f"{c}_b") for c in ("entry", "a", "size", "held", "root", "entries", "sketch"))).withColumn("b", F.col("a_b"))
             first = F.element_at(F.array_sort(F.array_intersect("entries", "entries_b")), 1) == F.col("entry")
             pairs = own.join(other, (F.col("entry") == F.col("entry_b")) & (F.col("a") < F.col("b"))
-                             & (F.col("root") != F.col("root_b")) & _fits(percent) & first)
+                             & (F.col("root") != F.col("root_b")) & _fits(percent) & _near(percent) & first)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
         found = _verified(pairs, sets, percent)
         links = written(found if links is None else links.union(found), "similar-sets")
@@ -205,11 +224,11 @@ def similar_documents(
     classes = members.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min(doc_id).alias("set"))
     candidates = written(
         _candidates(docs, text, shingle, percent, frequent).dropDuplicates(["key_a", "key_b"]).join(classes, ["key_a", "key_b"])
-        .where(F.col("set").isNotNull()).select("set", "size", "held", "shingles", "entries"), "candidate-sets")
+        .where(F.col("set").isNotNull()).select("set", "size", "held", "shingles", "sketch", "entries"), "candidate-sets")
     entries = candidates.select(F.explode("entries").alias("entry"), F.col("set").alias("a"), "size", "held")
     repeated = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
     entries = written(entries.join(repeated, "entry"), "index-entries")
-    roots = _links(entries, candidates.select("set", "shingles"), percent)
+    roots = _links(entries, candidates.select("set", "shingles", "sketch"), percent)
     root_of = classes.join(roots, classes.set == roots.node, "left").select("key_a", "key_b", F.coalesce("root", "set").alias("root"))
     return members.join(root_of, ["key_a", "key_b"], "left").select(
         doc_id, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col(doc_id)).alias("component_id"))
