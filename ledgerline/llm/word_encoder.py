@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm.text import grouped, words
 
-PARTS = 20_000
+PARTS = 1_000
 CACHED_WORDS = 2_000_000
 
 
@@ -46,7 +46,7 @@ def encode_each(definition: str, texts: list[str]) -> tuple[np.ndarray, np.ndarr
         part = texts[start:start + PARTS]
         joined = plain[0].join(part) if plain else ""
         if plain and joined.count(plain[0]) == len(part) - 1:
-            found = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+            found = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(found == special[plain[0]])
             if len(cuts) == len(part) - 1:
                 ids.append(np.delete(found, cuts))
