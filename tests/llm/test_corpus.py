@@ -201,3 +201,14 @@ def test_pipeline(spark, sf01):
     labels = read_table(spark, sf01, "labels")
     kept = pieces.select("doc_id").distinct().join(labels, "doc_id")
     assert 0 < kept.where("quality = 0").count() < 5 < 200 < kept.where("quality = 1").count()
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_members():
+    draws = np.random.default_rng(5)
+    for size in (0, 1, 146, 3000):
+        base = draws.integers(0, 1 << 63, size, dtype=np.uint64)
+        new = draws.integers(0, 1 << 63, 20, dtype=np.uint64)
+        a, b = similarity_join._sketch(base), similarity_join._sketch(np.concatenate([base[size // 10:], new]))
+        apart = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert apart <= size // 10 + 20
+        assert not (a ^ similarity_join._sketch(base[::-1])).any()
