@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import corpus_keys as ck
 from ledgerline.llm.components import components
 from ledgerline.llm.tables import written
-from ledgerline.llm.text import Words, grouped, mix, windows, words
+from ledgerline.llm.text import Words, grouped, mix, window_hashes, windows, words
 
 SHINGLE = 5
 PERCENT = 80
@@ -39,15 +39,17 @@ SKETCH_BITS = 1024
 def _shingles(text: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and hash of each document's distinct shingles, in document order."""
     starts, hashes = windows(text, size)
-    own = text.documents()
-    found = [(own[starts], hashes)]
+    found = [(text.documents()[starts], hashes)]
     for short in range(1, size):
-        starts, hashes = windows(text, short)
-        alone = text.counts[own[starts]] == short
-        found.append((own[starts[alone]], hashes[alone]))
+        alone = np.flatnonzero(text.counts == short)
+        if len(alone):
+            whole = text.hashes[text.first[alone][:, None] + np.arange(short)].ravel()
+            found.append((alone, window_hashes(whole, short)[::short]))
+    del text, starts
     documents, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    del found
     order, runs = grouped(mix(hashes ^ mix(documents.astype(np.uint64) + np.uint64(1))))
-    first = order[runs]
+    first = np.sort(order[runs])
     first = first[np.argsort(documents[first], kind="stable")]
     return documents[first], hashes[first]
 
