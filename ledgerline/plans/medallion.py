@@ -84,6 +84,23 @@ def silver_history(landed: DataFrame, as_of: dt.date, history: DataFrame | None
     return merge.scd2_apply(base, changes, ["sale_id"])
 
 
+def write_quarantine(typed: DataFrame, out: str, as_of: dt.date) -> None:
+    """Replace the rejects of every batch in `typed` in the table at `out`.
+
+    Writing replaces only partitions that get a row. Each batch therefore also
+    leaves one row without a reason, which marks it as processed, so a
+    corrected batch that has no rejects any more clears its earlier ones.
+    """
+    processed = typed.select("batch_id").distinct()
+    rejects = cleanse.quarantine_rows(typed, as_of).unionByName(processed, allowMissingColumns=True)
+    append_batches(rejects, out, "batch_id", skip_empty=False)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Rejected rows of all batches, without the marks of processed ones."""
+    return spark.read.parquet(path).where(F.col("_quarantine_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
 @dataclass
 class SilverResult:
     history_path: str
@@ -97,7 +114,7 @@ def silver_job(
     """Type, validate, quarantine, deduplicate and merge landed batches.
 
     Rejects are appended to `<out>/quarantine` one partition per batch, so a
-    re-run batch replaces its own rejects. The new history is written to
+    re-run batch replaces its own rejects (`read_quarantine` reads them). The new history is written to
     `<out>/history` (a new location: the previous history may be an input).
     Re-running processed batches against the written history changes nothing.
 
@@ -108,7 +125,7 @@ def silver_job(
     spark = landed.sparkSession
     valid = cleanse.is_valid(as_of)
     typed = cleanse.type_sales(landed)
-    append_batches(cleanse.quarantine_rows(typed, as_of), f"{out}/quarantine", "batch_id", skip_empty=False)
+    write_quarantine(typed, f"{out}/quarantine", as_of)
     stages = typed.agg(
         F.count("*").alias("typed"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("quarantined")
     ).first()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_source_table(
@@ -38,17 +39,21 @@ def _utc_literal(ts: dt.datetime) -> str:
 
 
 def watermark_predicates(
-    watermark_column: str, low: dt.datetime | None, high: dt.datetime, slices: int = 1
+    watermark_column: str, low: dt.datetime | None, high: dt.datetime, slices: int = 1,
+    earliest: dt.datetime | None = None,
 ) -> list[str]:
     """`slices` SQL predicates that together select `low < watermark <= high`, without overlap.
 
     Times are written as zone-less UTC literals. A missing `low` (never
-    loaded) starts the range at 1900-01-01.
+    loaded) starts the range at 1900-01-01. `earliest`, the time from which on
+    there are rows, only moves the cuts between slices: the first slice still
+    starts at `low`.
     """
     start = low or dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
     n = max(1, slices)
-    step = (high - start) / n
-    edges = [start + step * i for i in range(n)] + [high]
+    cut_from = earliest if earliest is not None and start < earliest < high else start
+    step = (high - cut_from) / n
+    edges = [start] + [cut_from + step * i for i in range(1, n)] + [high]
     return [
         f"{watermark_column} > '{_utc_literal(edges[i])}' AND {watermark_column} <= '{_utc_literal(edges[i + 1])}'"
         for i in range(n)
@@ -68,7 +73,15 @@ def read_changed_rows(
     """Source rows with `low < watermark <= high`, the range evaluated by the source database.
 
     With `slices > 1` the range is cut into that many equal time slices, each
-    read by its own query; rows with a NULL watermark are never read.
+    read by its own query; rows with a NULL watermark are never read. A first
+    load asks the source for its smallest change time, so that its slices
+    cover only the time that has rows.
     """
-    predicates = watermark_predicates(watermark_column, low, high, slices)
+    earliest = None
+    if low is None and slices > 1:
+        smallest = f"(SELECT MIN({watermark_column}) AS earliest FROM {table}) first_change"
+        micros = spark.read.jdbc(url, smallest, properties=properties).select(F.unix_micros(F.col("earliest").cast("timestamp"))).first()[0]
+        if micros is not None:
+            earliest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    predicates = watermark_predicates(watermark_column, low, high, slices, earliest)
     return spark.read.jdbc(url, table, predicates=predicates, properties=properties)

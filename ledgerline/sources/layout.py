@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
-from ledgerline.operators.ranking import dense_rank_desc
+from ledgerline.operators.ranking import slice_bounds
 
 Z_BITS = 16
+TEXT_SLICES = 64
 
 
 def compact(df: DataFrame, out: str, files: int, fmt: str = "parquet") -> str:
@@ -33,23 +34,23 @@ def write_clustered(df: DataFrame, cols: Sequence[str], out: str, files: int = 1
     return out
 
 
-def _ordinal(df: DataFrame, col: str) -> tuple[DataFrame, Column]:
-    """An order-preserving non-negative integer for `col`.
+def _ordinal(df: DataFrame, col: str) -> Column:
+    """An order-preserving number for `col`.
 
     Dates, timestamps and numbers map through their natural order; strings map
-    to their rank among the distinct values, computed with a distributed
-    dense rank. NULL maps to 0, below every value.
+    to the number of cut points not above them. The cut points are found once
+    among the distinct values, so numbering the rows needs no join.
     """
     dtype = df.schema[col].dataType
     if isinstance(dtype, DateType):
-        return df, F.unix_date(F.col(col)).cast("double")
+        return F.unix_date(F.col(col)).cast("double")
     if isinstance(dtype, TimestampType):
-        return df, F.unix_micros(F.col(col)).cast("double")
+        return F.unix_micros(F.col(col)).cast("double")
     if isinstance(dtype, NumericType):
-        return df, F.col(col).cast("double")
+        return F.col(col).cast("double")
     if isinstance(dtype, StringType):
-        ranked = dense_rank_desc(df.withColumn("_zkey", F.col(col)), "_zkey", f"_zr_{col}").drop("_zkey")
-        return ranked, -F.col(f"_zr_{col}").cast("double")
+        values = df.select(col).where(F.col(col).isNotNull()).distinct()
+        return range_id(F.col(col), slice_bounds(values, col, TEXT_SLICES)).cast("double")
     raise TypeError(f"cannot cluster on {col} of type {dtype}")
 
 
@@ -62,8 +63,7 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS) -> DataFrame
     """
     ordinals = []
     for c in cols:
-        df, o = _ordinal(df, c)
-        df = df.withColumn(f"_zo_{c}", o)
+        df = df.withColumn(f"_zo_{c}", _ordinal(df, c))
         ordinals.append(f"_zo_{c}")
     # One pass for every column's range; the bounds come back as numbers.
     bounds = df.agg(
@@ -83,7 +83,7 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = Z_BITS) -> DataFrame
         for i, o in enumerate(ordinals):
             shift_to = bit * k + (k - 1 - i)
             z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"{o}_s"), bit).bitwiseAND(1), shift_to))
-    helper = [c for c in df.columns if c.startswith(("_zo_", "_zr_"))]
+    helper = [c for c in df.columns if c.startswith("_zo_")]
     return df.withColumn("_z", z).drop(*helper)
 
 
@@ -107,7 +107,7 @@ def zorder_write(df: DataFrame, cols: Sequence[str], out: str, files: int, fmt:
     return out
 
 
-def range_id(value: Column, bounds: Sequence[int]) -> Column:
+def range_id(value: Column, bounds: Sequence) -> Column:
     """Number of bounds `<=` value: each bound opens the range to its right."""
     rid = F.lit(0)
     for b in bounds:
@@ -135,10 +135,11 @@ def partitioned_copy(
     spark = df.sparkSession
     rows = df.withColumn(range_name, range_col).withColumn("range_id", range_id(F.col(range_name), bounds))
     # Spark's bucket of a row is pmod(hash(col), buckets); shuffling on (range, bucket) first
-    # gives each bucket file of each range one writer instead of one per input task.
+    # gives each bucket of each range one file instead of one per input task. Rebalancing
+    # splits a pair that holds a large share of the rows over several tasks and files.
     bucket = F.pmod(F.hash(F.col(hash_col)), F.lit(buckets))
     (
-        rows.repartition("range_id", bucket)
+        rows.withColumn("_bucket", bucket).hint("rebalance", "range_id", "_bucket").drop("_bucket")
         .write.mode("overwrite")
         .partitionBy("range_id")
         .bucketBy(buckets, hash_col)

@@ -22,6 +22,16 @@ def test_slices_are_contiguous_and_end_at_high():
         assert a.split("<= ")[1] == b.split("> ")[1].split(" AND")[0]
 
 
+def test_first_load_is_cut_where_the_source_has_rows():
+    preds = watermark_predicates("m", None, dt.datetime(2024, 1, 5, tzinfo=UTC), 4, dt.datetime(2024, 1, 1, tzinfo=UTC))
+    assert preds == [
+        "m > '1900-01-01 00:00:00' AND m <= '2024-01-02 00:00:00'",
+        "m > '2024-01-02 00:00:00' AND m <= '2024-01-03 00:00:00'",
+        "m > '2024-01-03 00:00:00' AND m <= '2024-01-04 00:00:00'",
+        "m > '2024-01-04 00:00:00' AND m <= '2024-01-05 00:00:00'",
+    ]
+
+
 def test_offsets_are_written_in_utc():
     ts = dt.datetime(2024, 1, 1, 2, tzinfo=dt.timezone(dt.timedelta(hours=2)))
     assert "'2024-01-01 00:00:00'" in watermark_predicates("m", ts, ts + dt.timedelta(hours=1))[0]

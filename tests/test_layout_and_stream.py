@@ -115,6 +115,13 @@ def test_gold_job_writes_fact_monthly_and_calendar(spark, sf001):
     assert keys == sorted(keys)
 
 
+def test_zorder_numbers_text_without_a_join(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 1), (None, 1), ("c", 1)], "name string, n int")
+    z = layout.z_value(rows, ["name", "n"])
+    assert "Join" not in z._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.name for r in z.orderBy("_z").collect()] == [None, "a", "b", "c"]
+
+
 def test_partitioned_copy_writes_one_file_per_bucket_and_range(spark, sf001):
     f = fact(spark, sf001)
     out = f"{run_folder(spark, 'test-buckets')}/copy"

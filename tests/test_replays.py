@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rounded_quotient, strict_decimal, strict_int
+from ledgerline.operators import cleanse
 from ledgerline.plans import loads, medallion
 from ledgerline.plans.settings import AS_OF, RUN_TS, SOURCE_TABLE
 from ledgerline.plans.silver import landing
@@ -34,6 +35,19 @@ def test_silver_job_takes_batches_without_rejects(spark, sf001):
     assert result.stage_counts["typed"] == result.stage_counts["valid"] == good.count()
 
 
+def test_corrected_batch_clears_its_rejects(spark, sf001):
+    typed = cleanse.type_sales(landing(spark, sf001))
+    rejects = cleanse.quarantine_rows(typed, AS_OF)
+    batch, other = (r.batch_id for r in rejects.groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id").limit(2).collect())
+    out = f"{run_folder(spark, 'test-quarantine')}/quarantine"
+    medallion.write_quarantine(typed.where(F.col("batch_id").isin(batch, other)), out, AS_OF)
+    corrected = cleanse.filter_valid(typed.where(F.col("batch_id") == batch), AS_OF)
+    medallion.write_quarantine(corrected, out, AS_OF)
+    left = medallion.read_quarantine(spark, out)
+    assert {r.batch_id for r in left.collect()} == {other}
+    assert left.count() == rejects.where(F.col("batch_id") == other).count()
+
+
 def test_stream_keeps_the_last_delivery_of_a_batch(spark, sf001):
     folder = run_folder(spark, "test-stream-again")
     rows = landing(spark, sf001).where(F.col("batch_id").isin("B20211129", "B20211206"))
