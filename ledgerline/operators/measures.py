@@ -67,6 +67,7 @@ def average_order_value(r: str | Column, n: str | Column) -> Column:
 # ---------------------------------------------------------------- time measures
 
 _GRAIN_START = {"month": "MM", "quarter": "quarter", "year": "year"}
+_GRAIN_MONTHS = {"month": 1, "quarter": 3, "year": 12}
 
 
 def _groups(totals: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -108,28 +109,33 @@ def period_to_date(
     )
 
 
-def _month_index(ym: Column) -> Column:
-    return F.year(ym) * 12 + F.month(ym) - 1
-
-
-def monthly_revenue_spine(
-    fact: DataFrame, start: dt.date, end: dt.date, lookback_months: int, by: Sequence[str] = ("region",)
+def revenue_spine(
+    fact: DataFrame, start: dt.date, end: dt.date, lookback: int, by: Sequence[str] = ("region",), grain: str = "month"
 ) -> DataFrame:
-    """Revenue per calendar month and group, every month present, `lookback_months` before `start`.
+    """Revenue per calendar period and group, every period present, from `lookback` periods before `start`.
 
-    Dense months make offsets and rolling frames positional: `lag(12)` is the
-    same month a year earlier, never a neighbouring month with sales.
+    `_period` is the first day of a month, quarter or year. Dense periods make
+    offsets and rolling frames positional: at month grain `lag(12)` is the same
+    month a year earlier, never a neighbouring month with sales.
     """
-    first = F.add_months(F.trunc(F.lit(start), "MM"), -lookback_months)
-    monthly = fact.groupBy(*by, F.trunc("sale_date", "MM").alias("_month")).agg(revenue().alias("revenue"))
-    spine = _groups(monthly, by).withColumn(
-        "_month", F.explode(F.sequence(first, F.trunc(F.lit(end), "MM"), F.expr("INTERVAL 1 MONTH")))
+    months, unit = _GRAIN_MONTHS[grain], _GRAIN_START[grain]
+    first = F.add_months(F.trunc(F.lit(start), unit), -lookback * months)
+    totals = fact.groupBy(*by, F.trunc("sale_date", unit).alias("_period")).agg(revenue().alias("revenue"))
+    spine = _groups(totals, by).withColumn(
+        "_period", F.explode(F.sequence(first, F.trunc(F.lit(end), unit), F.expr(f"INTERVAL {months} MONTH")))
     )
-    return spine.join(monthly, [*by, "_month"], "left").withColumn("_m", _month_index(F.col("_month")))
+    return spine.join(totals, [*by, "_period"], "left")
+
 
+def _in_range(start: dt.date, end: dt.date, grain: str) -> Column:
+    return (F.col("_period") >= F.trunc(F.lit(start), _GRAIN_START[grain])) & (F.col("_period") <= F.lit(end))
 
-def _in_range(start: dt.date, end: dt.date) -> Column:
-    return (F.col("_month") >= F.trunc(F.lit(start), "MM")) & (F.col("_month") <= F.lit(end))
+
+def _period_name(grain: str) -> Column:
+    """The period's column in results: `year_month` as text, or `quarter_start` or `year_start` as a date."""
+    if grain == "month":
+        return F.date_format("_period", "yyyy-MM").alias("year_month")
+    return F.col("_period").alias(f"{grain}_start")
 
 
 def growth(current: str | Column, previous: str | Column) -> Column:
@@ -140,32 +146,32 @@ def growth(current: str | Column, previous: str | Column) -> Column:
 
 
 def revenue_offset(
-    fact: DataFrame, months: int, start: dt.date, end: dt.date, by: Sequence[str] = ("region",),
-    offset_col: str = "revenue_prior_year", growth_col: str | None = None,
+    fact: DataFrame, periods: int, start: dt.date, end: dt.date, by: Sequence[str] = ("region",),
+    offset_col: str = "revenue_prior_year", growth_col: str | None = None, grain: str = "month",
 ) -> DataFrame:
-    """Monthly revenue beside the revenue `months` calendar months earlier, and optional growth."""
-    w = Window.partitionBy(*by).orderBy("_m")
-    out = monthly_revenue_spine(fact, start, end, months, by).withColumn(
-        offset_col, F.lag("revenue", months).over(w)
+    """Revenue per month, quarter or year beside that of `periods` such periods earlier, and optional growth."""
+    w = Window.partitionBy(*by).orderBy("_period")
+    out = revenue_spine(fact, start, end, periods, by, grain).withColumn(
+        offset_col, F.lag("revenue", periods).over(w)
     )
-    cols = [F.date_format("_month", "yyyy-MM").alias("year_month"), *by, "revenue", offset_col]
+    cols = [_period_name(grain), *by, "revenue", offset_col]
     if growth_col:
         cols.append(growth("revenue", offset_col).alias(growth_col))
-    return out.where(_in_range(start, end)).select(*cols)
+    return out.where(_in_range(start, end, grain)).select(*cols)
 
 
 def revenue_rolling(
-    fact: DataFrame, months: int, start: dt.date, end: dt.date, by: Sequence[str] = ("region",),
-    out_col: str | None = None,
+    fact: DataFrame, periods: int, start: dt.date, end: dt.date, by: Sequence[str] = ("region",),
+    out_col: str | None = None, grain: str = "month",
 ) -> DataFrame:
-    """Revenue over the `months` calendar months ending with each month; NULL without sales."""
-    out_col = out_col or f"revenue_rolling_{months}m"
-    w = Window.partitionBy(*by).orderBy("_m").rangeBetween(-(months - 1), 0)
+    """Revenue over the `periods` months, quarters or years ending with each; NULL without sales."""
+    out_col = out_col or f"revenue_rolling_{periods}{grain[0]}"
+    w = Window.partitionBy(*by).orderBy("_period").rowsBetween(-(periods - 1), Window.currentRow)
     return (
-        monthly_revenue_spine(fact, start, end, months - 1, by)
+        revenue_spine(fact, start, end, periods - 1, by, grain)
         .withColumn(out_col, F.sum("revenue").over(w).cast(DecimalType(38, 4)))
-        .where(_in_range(start, end))
-        .select(F.date_format("_month", "yyyy-MM").alias("year_month"), *by, out_col)
+        .where(_in_range(start, end, grain))
+        .select(_period_name(grain), *by, out_col)
     )
 
 
@@ -173,16 +179,16 @@ def revenue_rolling(
 
 
 def member_revenue_rank(
-    fact: DataFrame, dim: DataFrame, key: str, name_col: str, slices: int | None = None
+    fact: DataFrame, dim: DataFrame, key: str, name_col: str, slices: int | None = None, where: Column | None = None,
 ) -> DataFrame:
-    """Dense revenue rank of a dimension's member names across all sales.
+    """Dense revenue rank of a dimension's member names across all sales, or those selected by `where`.
 
     Members are the distinct names (equal names merge), plus a NULL member
     for sales whose key has no dimension row. The fact is first reduced to one
     row per key, so a key holding a large share of the rows costs one row in
     the join. Members without sales rank with revenue 0.
     """
-    per_key = fact.groupBy(key).agg(revenue().alias("_r"))
+    per_key = measure_by(fact, [key], where, _r=revenue())
     names = dim.select(key, name_col)
     by_name = (
         per_key.join(names, key, "left").groupBy(name_col).agg(F.sum("_r").alias("_r"))

@@ -30,6 +30,34 @@ def test_mom_and_rolling_count_calendar_months(spark):
     assert roll["2021-03"] == Decimal(150) and roll["2021-04"] == Decimal(70)
 
 
+def test_offsets_and_rolling_sums_by_quarter_and_year(spark):
+    f = fact(spark, [
+        ("1", "c", "p", dt.date(2020, 2, 5), 1, Decimal(100), "N"),
+        ("2", "c", "p", dt.date(2021, 3, 31), 1, Decimal(150), "N"),
+        ("3", "c", "p", dt.date(2021, 4, 1), 1, Decimal(20), "N"),
+    ])
+    span = dt.date(2021, 1, 1), dt.date(2021, 12, 31)
+    quarters = M.revenue_offset(f, 4, *span, growth_col="g", grain="quarter").orderBy("quarter_start").collect()
+    assert [(r.quarter_start.month, r.revenue, r.revenue_prior_year, r.g) for r in quarters] == [
+        (1, Decimal(150), Decimal(100), 0.5), (4, Decimal(20), None, None), (7, None, None, None), (10, None, None, None)]
+    years = M.revenue_offset(f, 1, *span, grain="year").collect()
+    assert [(r.year_start, r.revenue, r.revenue_prior_year) for r in years] == [(dt.date(2021, 1, 1), Decimal(170), Decimal(100))]
+    roll = M.revenue_rolling(f, 2, *span, grain="quarter").orderBy("quarter_start").collect()
+    assert [r.revenue_rolling_2q for r in roll] == [Decimal(150), Decimal(170), Decimal(20), None]
+
+
+def test_rank_within_a_selection(spark):
+    f = fact(spark, [
+        ("1", "a", "p", dt.date(2021, 1, 5), 1, Decimal(100), "N"),
+        ("2", "b", "p", dt.date(2021, 1, 5), 1, Decimal(50), "N"),
+        ("3", "b", "p", dt.date(2021, 1, 5), 1, Decimal(500), "S"),
+    ])
+    dim = spark.createDataFrame([("a", "Ann"), ("b", "Bo"), ("c", "Cy")], "customer_id string, customer_name string")
+    ranks = M.member_revenue_rank(f, dim, "customer_id", "customer_name", where=F.col("region") == "N").collect()
+    assert {r.customer_name: (r.revenue, r.revenue_rank) for r in ranks} == {
+        "Ann": (Decimal(100), 1), "Bo": (Decimal(50), 2), "Cy": (Decimal(0), 3)}
+
+
 def test_period_to_date_carries_over_days_without_sales(spark):
     f = fact(spark, [("1", "c", "p", dt.date(2024, 2, 3), 2, Decimal(10), "N")])
     mtd = {r.date: r.revenue_mtd for r in M.period_to_date(f, "month", dt.date(2024, 2, 1), dt.date(2024, 3, 1)).collect()}
