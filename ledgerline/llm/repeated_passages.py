@@ -13,11 +13,15 @@ A passage is any run of `window` words. The method anchors repeats on fixed bloc
 
 Copies are never paired with one another, so a passage shared by thousands of
 documents costs each of them one entry.
+
+The documents are read three times. Each bundle also sends a mark of its texts, which
+always returns to it, so an answer never reaches other documents than those that asked.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerline.llm import corpus_keys as ck
-from ledgerline.llm.text import Words, grouped, member, windows, words
+from ledgerline.llm.text import Words, grouped, member, mix, windows, words
 
 WINDOW = 35
 
@@ -34,6 +38,22 @@ _ANCHOR = ~np.uint64(0xFFFF)
 _MANY, _REFERENCE = 1, 2
 
 
+def _mark(text: Words) -> np.uint64:
+    """A key that stands for the texts of a bundle."""
+    return mix(np.array([zlib.crc32(text.data) << 32 | zlib.crc32(text.bounds)], np.uint64))[0] & _ANCHOR
+
+
+def _marked(text: Words, keys: np.ndarray, notes: np.ndarray, note: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their notes with the bundle's mark among them."""
+    at = np.searchsorted(keys, _mark(text))
+    return np.insert(keys, at, _mark(text)), np.insert(notes, at, note)
+
+
+def _check_mark(text: Words, told: np.ndarray) -> None:
+    if not member(np.array([_mark(text)]), told)[0]:
+        raise RuntimeError("the input gave other rows when it was read again; write it to a table first")
+
+
 def _anchors(text: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     starts, hashes = windows(text, (window + 1) // 2)
     return starts, hashes & _ANCHOR
@@ -49,7 +69,7 @@ def _probe(text: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
         notes |= np.where(np.diff(runs, append=len(keys)) > 1, _MANY, 0).astype(np.uint8)
         aligned = within[order] % ((window + 1) // 2) == 0
         notes |= np.where(np.logical_or.reduceat(aligned, runs), _REFERENCE, 0).astype(np.uint8)
-    return keys[order[runs]], notes
+    return _marked(text, keys[order[runs]], notes, _MANY | _REFERENCE)
 
 
 def _hits(keys: np.ndarray, notes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +128,7 @@ def kept_bytes(text: Words, gone: np.ndarray, single_spaces: bool) -> tuple[np.n
 
 def _covered(text: Words, window: int, repeats: np.ndarray) -> np.ndarray:
     """Which words lie in a repeated passage."""
+    _check_mark(text, repeats)
     starts, hashes = windows(text, window)
     starts = starts[member(hashes, repeats)]
     change = np.zeros(len(text.hashes) + 1, np.int64)
@@ -123,10 +144,12 @@ def _repeated(docs: DataFrame, text: str, window: int) -> DataFrame:
     slices = ck.slices_of(docs)
 
     def extend(bundle: int, batch: pa.RecordBatch, anchors: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        _, hashes = _around(words(batch.column(text)), window, anchors)
+        own = words(batch.column(text))
+        _check_mark(own, anchors)
+        _, hashes = _around(own, window, anchors)
         order, runs = grouped(hashes)
         counts = np.minimum(np.diff(runs, append=len(hashes)), 2).astype(np.uint8)
-        return ck.entry_rows(bundle, hashes[order[runs]], counts, slices)
+        return ck.entry_rows(bundle, *_marked(own, hashes[order[runs]], counts, 2), slices)
 
     probes = ck.ask(docs, text, lambda batch: _probe(words(batch.column(text)), window))
     hits = ck.answer(probes, "u1", _hits)
@@ -175,4 +198,4 @@ def drop_repeats(docs: DataFrame, window: int = WINDOW, text: str = "text") -> D
         at = batch.schema.get_field_index(text)
         return batch.set_column(at, text, left.cast(column.type))
 
-    return ck.tell(docs, text, _repeated(docs.select(text), text, window), "u1", docs.schema, cut)
+    return ck.tell(docs, text, _repeated(docs, text, window), "u1", docs.schema, cut)

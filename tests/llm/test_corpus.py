@@ -9,6 +9,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from ledgerline.llm import (
     decontamination, language_id, language_model, packing, quality_rules, queries, repeated_passages, similarity_join, token_counts,
     token_store, url_filter,
 )
+from ledgerline.llm.text import words
 from ledgerline.llm.word_encoder import tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
 
@@ -84,6 +86,27 @@ def test_repeats_equal_brute_force(docs, rows, none):
     assert repeated_passages.repeated_words(none).count() == 0
 
 
+def test_repeats_are_cut_where_other_columns_end_batches_early(spark):
+    """Made-up texts beside a wide column."""
+    rng = random.Random(4)
+    passages = [" ".join(f"p{rng.randint(0, 9999)}" for _ in range(40)) for _ in range(30)]
+    texts = [f"{passages[i % 30]} own{i}" for i in range(60)]
+    path = f"{run_folder(spark, 'wide-documents')}.parquet"
+    spark.createDataFrame([(i, text, "x" * 3000) for i, text in enumerate(texts)], "doc_id long, text string, other string").coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "10000")
+    try:
+        left = {r.doc_id: r.text for r in repeated_passages.drop_repeats(spark.read.parquet(path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert left == {i: f"own{i}" for i in range(60)}
+
+
+def test_repeats_are_not_told_to_other_documents():
+    told = np.zeros(0, np.uint64)
+    with pytest.raises(RuntimeError, match="other rows"):
+        repeated_passages._covered(words(pa.array(["one two"])), 2, told)
+
+
 @pytest.mark.parametrize("frequent", [10_000, 10])
 def test_similar_documents_equal_brute_force(docs, rows, none, frequent):
     sets = []
