@@ -28,9 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = similarity_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id.
+
+    Rows are told apart by their place in the stored table, as ids can be null or repeated.
+    """
+    placed = docs.withColumn("place", F.monotonically_increasing_id())
+    groups = similarity_join.similar_documents(placed, doc_id="place").select("place", "component_id")
+    groups = written(groups.join(placed.select("place", "doc_id"), "place"), "near-copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "place")).alias("first"))
+    copies = written(groups.select("place").join(first.select("first.place"), "place", "left_anti"), "dropped-copies")
+    return placed.join(copies, "place", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

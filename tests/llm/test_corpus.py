@@ -18,6 +18,7 @@ from ledgerline.llm import (
     decontamination, language_id, language_model, packing, quality_rules, queries, repeated_passages, similarity_join, token_counts,
     token_store, url_filter,
 )
+from ledgerline.llm.tables import written
 from ledgerline.llm.text import words
 from ledgerline.llm.word_encoder import tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
@@ -226,6 +227,20 @@ def test_pipeline(spark, sf01):
     assert 0 < kept.where("quality = 0").count() < 5 < 200 < kept.where("quality = 1").count()
 
 
+def test_one_row_of_each_group_stays_whole(spark):
+    """Made-up documents: repeated rows, copies without an id, and two texts that share an id."""
+    import corpus_pipeline
+
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(f"{kind}{rng.randint(0, 9999)}" for _ in range(60)) for kind in "abcd")
+    found = [(7, a), (7, a), (None, b), (None, b), (5, b), (None, c), (None, c), (3, d), (3, c + " end"), (8, None), (8, None)]
+    path = f"{run_folder(spark, 'repeated-documents')}.parquet"
+    spark.createDataFrame(found, "doc_id long, text string").write.parquet(path)
+    kept = written(corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(path), ""), "kept-documents")
+    left = corpus_pipeline.cut_repeats(spark, kept, "").collect()
+    assert ordered(left) == ordered([(7, a), (5, b), (3, c + " end"), (3, d), (8, None), (8, None)])
+
+
 def test_sketches_differ_in_no_more_bits_than_sets_in_members():
     draws = np.random.default_rng(5)
     for size in (0, 1, 146, 3000):
