@@ -10,7 +10,7 @@ The estimate starts from two centres, the medians and the means, and improves ea
 concentration steps: measure all distances, keep the nearest half, estimate again. A
 step is one aggregation: documents are summed up by ranges of distance, so a source that
 holds a third of the corpus needs no more memory than any other. Groups of few documents
-are judged with the rest of their language, and if need be with the rest of the corpus.
+are judged by all documents of their language, and if these are few too, by the whole corpus.
 """
 
 from __future__ import annotations
@@ -137,16 +137,22 @@ def _quantile(deviate: float) -> float:
 
 
 def _grouped_rows(rows: DataFrame, lang: str, source: str, least: int) -> DataFrame:
-    """Adds `part`, the group that a document is judged with, or null if even the rest is too few."""
+    """Adds `part`, the group whose estimate judges a document, and `parts`, all groups whose estimates it enters.
+
+    `part` is null if even the whole corpus is too few.
+    """
+    named = {"ignoreNullFields": "false"}
+    own, language, everything = F.to_json(F.struct(lang, source), named), F.to_json(F.struct(lang), named), F.lit("{}")
     counts = rows.where("not base_failed").groupBy(lang, source).agg(F.count("*").alias("n"))
-    own, language = F.to_json(F.struct(lang, source)), F.to_json(F.struct(lang))
-    counts = counts.select(
-        F.to_json(F.struct(lang, source)).alias("own"), language.alias("language"), "n", (F.col("n") < least).alias("few"))
-    few = counts.where("few").groupBy("language").agg(F.sum("n").alias("rest"))
-    rest = few.where(F.col("rest") < least).agg(F.coalesce(F.sum("rest"), F.lit(0)).alias("last"))
-    parts = counts.join(few, "language", "left").crossJoin(F.broadcast(rest)).select("own", (
-        F.when(~F.col("few"), F.col("own")).when(F.col("rest") >= least, F.col("language"))
-        .when(F.col("last") >= least, F.lit("{}"))).alias("part"))
+    counts = counts.select(own.alias("own"), language.alias("language"), (F.col("n") < least).alias("few"), "n")
+    languages = counts.groupBy("language").agg(F.sum("n").alias("spoken"), F.max("few").alias("asked"))
+    corpus = languages.agg(F.sum("spoken").alias("total"), F.max(F.col("asked") & (F.col("spoken") < least)).alias("asked_all"))
+    alone, by_language, by_all = ~F.col("few"), F.col("spoken") >= least, F.col("total") >= least
+    parts = counts.join(languages, "language").crossJoin(F.broadcast(corpus)).select(
+        "own", F.when(alone, F.col("own")).when(by_language, F.col("language")).when(by_all, everything).alias("part"),
+        F.array_compact(F.array(
+            F.when(alone, F.col("own")), F.when(F.col("asked") & by_language, F.col("language")),
+            F.when(F.col("asked_all") & by_all, everything))).alias("parts"))
     return rows.withColumn("own", own).join(parts, "own", "left").drop("own")
 
 
@@ -224,7 +230,7 @@ def judge_documents(
     rows = document_statistics(renamed, ["doc_id", "lang", "source"]).withColumn("base_failed", failed)
     rows = written(rows.withColumn("x", F.array(*_transformed())), "document-statistics")
     rows = _grouped_rows(rows, "lang", "source", group_rows)
-    fits = _fitted(rows.where("part is not null and not base_failed").select("part", "x"))
+    fits = _fitted(rows.where("not base_failed").select(F.explode("parts").alias("part"), "x"))
     weight = F.col("n_words") / (F.col("n_words") + SHORT)
     distance = F.when(~F.col("base_failed"), weight * _distance("centre", "precision") / F.col("scale"))
     return rows.join(fits, "part", "left").withColumn("distance", distance).select(

@@ -183,6 +183,20 @@ def test_quality_rules_keep_labelled_good_documents(spark, sf01, docs, none):
     assert quality_rules.judge_documents(none).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
+    """Made-up texts; some of the small sources' are full of symbols."""
+    rng = random.Random(7)
+
+    def text(odd):
+        return " ".join(rng.choice(["<|#$%&*>", "#$%&*|<>"]) + str(rng.randint(0, 999)) if odd else f"word{rng.randint(0, 999)}" for _ in range(80))
+
+    groups = [("en", "web", 150, 0), ("en", "new", 60, 5), (None, None, 120, 0), ("de", "new", 20, 3)]
+    found = [(f"{lang}-{source}-{i < odd}", text(i < odd), lang, source) for lang, source, n, odd in groups for i in range(n)]
+    judged = quality_rules.judge_documents(spark.createDataFrame(found, "doc_id string, text string, lang string, source string")).collect()
+    assert len(judged) == 350 and all(r.distance is not None for r in judged)
+    assert all(r.kept != r.doc_id.endswith("True") for r in judged)
+
+
 def test_language_model_scores(spark, sf01, none):
     scored = queries.document_scores(spark, sf01).collect()
     texts = {r.doc_id: [*WORD.findall(small(r.text)), None] for r in read_table(spark, sf01, "documents").collect()}
