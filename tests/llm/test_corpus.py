@@ -175,6 +175,25 @@ def test_leaks_are_found_with_replaced_words(spark, none):
     assert decontamination.leaked_items(none, bench).count() == decontamination.leaked_items(docs, none.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_leaks_are_found_whichever_words_were_replaced():
+    """Made-up items of every length, with as many words replaced as a leak allows: at random and by regular patterns."""
+    rng = random.Random(9)
+    items, texts = [], []
+    for n in [*range(1, 71)] * 6:
+        item = [f"i{len(items)}x{i}" for i in range(n)]
+        spare = n - math.ceil(0.6 * min(n, 50))
+        step, first = rng.choice([(2, 0), (2, 1), (3, 0), (3, 2), (5, 1)]), rng.random() < 0.5
+        places = [*range(step[1], n, step[0])] if first else []
+        places += rng.sample(sorted({*range(n)} - {*places}), n - len(places))
+        gone = {*places[:spare]}
+        items.append(" ".join(item))
+        texts.append(" ".join(["before", *("other" if i in gone else w for i, w in enumerate(item)), "after"]))
+    known = decontamination.Benchmark(items, decontamination.SEEDS, decontamination.MATCHED)
+    document, item, _, count = known.overlaps(words(pa.array(texts), lower=True))
+    assert document.tolist() == item.tolist() == [*range(len(items))]
+    assert count.tolist() == [math.ceil(0.6 * min(len(i.split()), 50)) for i in items]
+
+
 def test_quality_rules_keep_labelled_good_documents(spark, sf01, docs, none):
     judged = queries.document_quality(spark, sf01).join(read_table(spark, sf01, "labels"), "doc_id").where("not base_failed")
     share = {r.quality: r.share for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
