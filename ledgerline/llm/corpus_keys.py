@@ -53,15 +53,15 @@ def unpack_notes(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterator[pa.RecordBatch], text: str, most: int = BUNDLE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in bundles bounded by bytes of text and rows; a longer document is a bundle of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        start, room = 0, BUNDLE_BYTES
+        start, room = 0, most
         for i, size in enumerate(sizes):
             if i > start and (size > room or i - start >= BUNDLE_ROWS):
                 yield batch.slice(start, i - start)
-                start, room = i, BUNDLE_BYTES
+                start, room = i, most
             room -= size
         if start < batch.num_rows:
             yield batch.slice(start)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    decontamination, language_id, language_model, packing, quality_rules, repeated_passages, similarity_join, token_counts, token_store,
+    bpe_codec, decontamination, language_id, language_model, packing, quality_rules, repeated_passages, similarity_join,
+    token_counts, token_store, vector_codes,
 )
 from ledgerline.llm.word_encoder import tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
@@ -79,3 +80,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; a third of them is held out from what the network learns."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3, 1))
     return language_id.identify_languages(docs, "held_out")
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding, its error, and the error of all embeddings with its label."""
+    coded = vector_codes.error_by_label(vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings")))
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, with digests of both."""
+    definition = _definition("byte_bpe_50k.json")
+    encoded = bpe_codec.encode_texts(read_table(spark, data_dir, "documents"), definition)
+    decoded = bpe_codec.decode_texts(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), definition)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -81,12 +81,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def words(column: pa.Array, lower: bool = False) -> Words:
-    """Split a text column; with `lower`, A-Z count as a-z."""
+def words(column: pa.Array, lower: bool = False, gaps: np.ndarray = GAP) -> Words:
+    """Split a text column at the bytes that `gaps` marks; with `lower`, A-Z count as a-z."""
     data, bounds = flat_bytes(column)
     if lower:
         data = LOWER[data]
-    gap = GAP[data]
+    gap = gaps[data]
     inner = bounds[1:-1]
     inner = inner[(inner > 0) & (inner < len(data))]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
