@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe_codec, decontamination, language_id, language_model, packing, quality_rules, repeated_passages, similarity_join,
-    token_counts, token_store, vector_codes,
+    bpe_codec, collocations, decontamination, language_id, language_model, packing, quality_rules, repeated_passages,
+    similarity_join, token_counts, token_store, vector_codes,
 )
 from ledgerline.llm.word_encoder import tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
@@ -94,3 +94,8 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = bpe_codec.encode_texts(read_table(spark, data_dir, "documents"), definition)
     decoded = bpe_codec.decode_texts(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), definition)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language in all documents."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
