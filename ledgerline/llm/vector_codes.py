@@ -98,15 +98,20 @@ def compress_vectors(
     Each row stands for itself, also with a repeated id; with fewer vectors than `entries`
     the codebooks are smaller, and an empty table gives an empty result.
     """
-    spark = table.sparkSession
+    if entries > 256:
+        raise ValueError("a code has one byte a part, so codebooks hold at most 256 entries")
     kept = usable_vectors(table.select(F.col(vec_id).alias("id"), F.col(vector).alias("vector"), F.col(label).alias("label")), "vector")
     whole = kept.select("id", "label", F.transform("vector", lambda x: F.floor(x.cast("double") * SCALE).cast("int")).alias("whole"))
-    first = np.array([r.whole for r in whole.orderBy("id", "label", "whole").limit(entries).collect()], np.int64)
-    if first.ndim == 1 and len(first) or first.size and first.shape[1] % parts:
+    smallest = [r.whole for r in whole.orderBy("id", "label", "whole").limit(entries).collect()]
+    schema = StructType([whole.schema["id"], whole.schema["label"], StructField("code", BinaryType()), StructField("error", LongType())])
+    names = [F.col("id").alias(vec_id), F.col("label").alias(label), "code", "error"]
+    if not smallest:
+        return table.sparkSession.createDataFrame([], schema).select(*names, F.lit("").alias("codebooks_sha256"))
+    if len({len(x) for x in smallest}) > 1 or len(smallest[0]) % parts:
         raise ValueError(f"vectors need one common length that {parts} divides")
-    width = first.shape[1] // parts if first.size else 0
-    books = [first[:, i * width:(i + 1) * width] for i in range(parts)]
-    pivots = [choose_pivots(b, PIVOTS) for b in books] if first.size else []
+    books = [np.ascontiguousarray(b) for b in np.split(np.array(smallest, np.int64), parts, axis=1)]
+    count, width = books[0].shape
+    pivots = [choose_pivots(b, PIVOTS) for b in books]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,32 +123,30 @@ def compress_vectors(
             flat = pa.ListArray.from_arrays(np.arange(0, far.size + 1, far.shape[1], dtype=np.int32), far.ravel())
             yield pa.RecordBatch.from_arrays([*batch.columns, flat], [*batch.schema.names, "far"])
 
-    if first.size:
-        schema = StructType([*whole.schema, StructField("far", ArrayType(FloatType()))])
-        whole = written(whole.mapInArrow(measure, schema), "vector-parts")
+    measured = StructType([*whole.schema, StructField("far", ArrayType(FloatType()))])
+    whole = written(whole.mapInArrow(measure, measured), "vector-parts")
 
     def assign(batch: pa.RecordBatch, books: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
         for start in range(0, batch.num_rows, ROWS):
             piece = batch.slice(start, ROWS)
             rows, far = _matrix(piece.column("whole"), np.int64), _matrix(piece.column("far"), np.float64)
-            count = far.shape[1] // parts
-            found = [nearest_entries(rows[:, i * width:(i + 1) * width], far[:, i * count:(i + 1) * count], pivots[i], books[i])
-                     for i in range(parts)]
+            found = [nearest_entries(r, f, p, b) for r, f, p, b in zip(
+                np.split(rows, parts, axis=1), np.split(far, parts, axis=1), pivots, books, strict=True)]
             yield piece, rows, np.stack([c for c, _ in found], 1), sum(d for _, d in found)
 
     def sums(batches: Iterator[pa.RecordBatch], books: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total, used = np.zeros((parts, len(first), width), np.int64), np.zeros((parts, len(first)), np.int64)
+        total, used = np.zeros((parts, count, width), np.int64), np.zeros((parts, count), np.int64)
         for batch in batches:
             for _, rows, codes, _ in assign(batch, books):
                 for i in range(parts):
                     np.add.at(total[i], codes[:, i], rows[:, i * width:(i + 1) * width])
-                    used[i] += np.bincount(codes[:, i], minlength=len(first))
+                    used[i] += np.bincount(codes[:, i], minlength=count)
         part, entry = np.nonzero(used)
         yield pa.RecordBatch.from_arrays(
             [pa.array(part, pa.int32()), pa.array(entry, pa.int32()), pa.array(used[part, entry], pa.int64()),
              pa.array(list(total[part, entry]), pa.list_(pa.int64()))], ["part", "entry", "used", "total"])
 
-    for _ in range(rounds if first.size else 0):
+    for _ in range(rounds):
         found = whole.select("whole", "far").mapInArrow(
             lambda batches, books=books: sums(batches, books), "part int, entry int, used long, total array<long>")
         each = [F.sum(F.get("total", F.lit(i))).alias(f"x{i}") for i in range(width)]
@@ -159,12 +162,7 @@ def compress_vectors(
                     [piece.column("id"), piece.column("label"), pa.array([c.tobytes() for c in codes.astype(np.uint8)], pa.binary()),
                      pa.array(error, pa.int64())], ["id", "label", "code", "error"])
 
-    if entries > 256:
-        raise ValueError("a code has one byte a part, so codebooks hold at most 256 entries")
-    schema = StructType([whole.schema["id"], whole.schema["label"], StructField("code", BinaryType()), StructField("error", LongType())])
-    coded = whole.mapInArrow(encode, schema) if first.size else spark.createDataFrame([], schema)
-    return coded.select(
-        F.col("id").alias(vec_id), F.col("label").alias(label), "code", "error", F.lit(digest).alias("codebooks_sha256"))
+    return written(whole.mapInArrow(encode, schema), "vector-codes").select(*names, F.lit(digest).alias("codebooks_sha256"))
 
 
 def error_by_label(coded: DataFrame, label: str = "label") -> DataFrame:
