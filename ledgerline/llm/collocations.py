@@ -31,6 +31,9 @@ NO_LANGUAGE = "und"
 PHRASES = 1_000_000
 SLOTS = 1 << 27
 BLOCK = 1 << 15
+# Texts taken at once where phrases become Python strings, which need far more room than their hashes.
+SPELLED_BYTES = 4 << 20
+HASHED_BYTES = 8 << 20
 
 # What parts words, and what phrases never cross.
 STOPS = np.zeros(256, bool)
@@ -100,7 +103,7 @@ def frequent_map(docs: DataFrame, maps: list[np.ndarray], least: int) -> np.ndar
     known = docs.sparkSession.sparkContext.broadcast(maps)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", HASHED_BYTES):
             _, keys = marked(read_lines(batch), known.value)[-1]
             order, runs = grouped(keys)
             yield _rows(["key", "n"], _signed(keys[order[runs]]), np.diff(runs, append=len(order)))
@@ -121,7 +124,7 @@ def candidates(docs: DataFrame, maps: list[np.ndarray]) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(maps)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", SPELLED_BYTES):
             lines = read_lines(batch)
             found = marked(lines, known.value)[:len(maps)]
             alone = np.unique(np.concatenate([found[0][0], found[0][0] + 1]))
@@ -129,8 +132,7 @@ def candidates(docs: DataFrame, maps: list[np.ndarray]) -> DataFrame:
             for size, (at, keys) in enumerate([(alone, lines.keys[alone]), *found], 1):
                 order, runs = grouped(keys)
                 first = at[order[runs]]
-                spans = [list(zip(starts[first + i], ends[first + i], strict=True)) for i in range(size)]
-                phrases = [b" ".join([raw[a:b] for a, b in spelled]).decode() for spelled in zip(*spans, strict=True)]
+                phrases = [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts[first], ends[first + size - 1], strict=True)]
                 languages = np.array(lines.languages, object)[lines.language[first]]
                 yield _rows(["key", "lang", "phrase"], _signed(keys[order[runs]]), pa.array(languages, pa.string()), pa.array(phrases, pa.string()))
 
@@ -177,7 +179,7 @@ def count_phrases(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataF
         def count(batches: Iterator[pa.RecordBatch], known=known, totals=part == 0) -> Iterator[pa.RecordBatch]:
             trie, alphabet, keys = known.value
             seen = np.zeros(len(keys), np.int64)
-            for batch in pieces(batches, "text"):
+            for batch in pieces(batches, "text", HASHED_BYTES):
                 lines = read_lines(batch)
                 if totals:
                     yield _rows(["key", "lang", "n"], pa.nulls(len(lines.languages), pa.int64()), pa.array(lines.languages, pa.string()),
