@@ -28,7 +28,7 @@ from ledgerline.llm.tables import written
 from ledgerline.llm.text import Words, flat_bytes, grouped, mix, span_hashes, window_hashes, words
 
 NO_LANGUAGE = "und"
-PHRASES = 1_000_000
+PHRASES = 250_000
 SLOTS = 1 << 27
 BLOCK = 1 << 15
 # Texts taken at once where phrases become Python strings, which need far more room than their hashes.

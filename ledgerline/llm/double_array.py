@@ -59,7 +59,7 @@ def build_trie(sequences: np.ndarray, symbols: int) -> Trie:
 
     # States with many children get a block of their own, others share what is free.
     crowded = np.flatnonzero(fan > CROWDED)
-    size = FAN * (len(crowded) + 3) + 3 * len(parent)
+    size = FAN * (len(crowded) + 3) + 2 * len(parent)
     base, used = np.zeros(nodes, np.int64), np.zeros(size, bool)
     used[:FAN] = True
     base[inner[crowded]] = FAN * np.arange(1, len(crowded) + 1)
