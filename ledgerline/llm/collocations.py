@@ -3,7 +3,9 @@
 A phrase can only be frequent if each shorter phrase inside it is. Length by length, hashes
 of phrases whose parts passed are summed over the corpus; the sums that reach the minimum
 mark bits of a map of fixed size, which tells the next scan where candidates lie. A bit that
-two phrases share only lets one more candidate through. Words are read for candidates alone.
+two phrases share only lets one more candidate through. Each sum also keeps the lowest of the
+16-bit marks that documents get from their content; a second map of phrases with these marks
+has a candidate's words read from the documents with that mark alone, not wherever it occurs.
 
 The candidates are then counted exactly. They are cut into tries of at most `PHRASES`
 phrases; each is broadcast in turn, and every task moves all its text positions through it
@@ -19,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus_keys import pieces
@@ -28,8 +30,10 @@ from ledgerline.llm.tables import written
 from ledgerline.llm.text import Words, flat_bytes, grouped, mix, span_hashes, window_hashes, words
 
 NO_LANGUAGE = "und"
-PHRASES = 250_000
-SLOTS = 1 << 27
+PHRASES = 750_000
+SLOTS = 1 << 26
+MARK_BITS = 16
+MARK_SHIFT = 10
 BLOCK = 1 << 15
 # Texts taken at once where phrases become Python strings, which need far more room than their hashes.
 SPELLED_BYTES = 4 << 20
@@ -53,6 +57,17 @@ class Lines:
     languages: list[str]
     language: np.ndarray
 
+    def marks(self) -> np.ndarray:
+        """For each word a number that its document's content gives."""
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.keys, dtype=np.uint64)])[self.text.first]
+        return np.repeat(mix(np.diff(sums)) >> np.uint64(64 - MARK_BITS), self.text.counts)
+
+
+def has_bit(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the map has the bits of the hashes."""
+    slots = keys & np.uint64(SLOTS - 1)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
 
 def read_lines(batch: pa.RecordBatch) -> Lines:
     """Split the column `text`, lower-casing A-Z; words of different `lang` are different words."""
@@ -81,8 +96,7 @@ def marked(lines: Lines, maps: list[np.ndarray]) -> list[tuple[np.ndarray, np.nd
         at = np.flatnonzero(fits)
         keys = window_hashes(lines.keys, size)[at] if len(at) else np.zeros(0, np.uint64)
         if size - 2 < len(maps):
-            slots = keys & np.uint64(SLOTS - 1)
-            kept = (maps[size - 2][slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            kept = has_bit(maps[size - 2], keys)
             at, keys = at[kept], keys[kept]
             whole = np.zeros(len(whole), bool)
             whole[at] = True
@@ -98,36 +112,54 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def frequent_map(docs: DataFrame, maps: list[np.ndarray], least: int) -> np.ndarray:
-    """A bit map of the hashes of all phrases, one word longer than the last map's, that occur `least` times."""
-    known = docs.sparkSession.sparkContext.broadcast(maps)
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", HASHED_BYTES):
-            _, keys = marked(read_lines(batch), known.value)[-1]
-            order, runs = grouped(keys)
-            yield _rows(["key", "n"], _signed(keys[order[runs]]), np.diff(runs, append=len(order)))
-
-    slot = F.col("key").bitwiseAND(SLOTS - 1) + 1
-    sums = docs.mapInArrow(hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    blocks = sums.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
+def bit_map(hashes: DataFrame, key: Column) -> np.ndarray:
+    """A map of SLOTS bits with those of the hashes set."""
+    slot = key.bitwiseAND(SLOTS - 1) + 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = np.zeros(SLOTS // BLOCK, f"V{BLOCK // 8}")
     for row in blocks.toLocalIterator():
         out[row.block - 1] = bytes(row.bits)
-    known.destroy()
     return out.view(np.uint8)
 
 
-def candidates(docs: DataFrame, maps: list[np.ndarray]) -> DataFrame:
-    """Every phrase that the maps let pass, and every word of one, once: key, lang, phrase."""
+def frequent_maps(docs: DataFrame, maps: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit maps of the phrases, one word longer than the last map's, that occur `least` times.
+
+    One has their hashes, the other their hashes combined with the mark of one of their documents.
+    """
     known = docs.sparkSession.sparkContext.broadcast(maps)
 
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", HASHED_BYTES):
+            lines = read_lines(batch)
+            at, keys = marked(lines, known.value)[-1]
+            if len(at):
+                order, runs = grouped(keys)
+                mark = np.minimum.reduceat(lines.marks()[at[order]], runs)
+                yield _rows(["key", "n", "mark"], _signed(keys[order[runs]]), np.diff(runs, append=len(order)), _signed(mark))
+
+    sums = docs.mapInArrow(hashes, "key long, n long, mark long").groupBy("key").agg(F.sum("n").alias("n"), F.min("mark").alias("mark"))
+    frequent = written(sums.where(F.col("n") >= least).select("key", "mark"), "frequent-phrases")
+    known.destroy()
+    return bit_map(frequent, F.col("key")), bit_map(frequent, F.col("key").bitwiseXOR(F.shiftleft("mark", MARK_SHIFT)))
+
+
+def candidates(docs: DataFrame, maps: list[np.ndarray], sources: list[np.ndarray]) -> DataFrame:
+    """Every phrase that the maps let pass, and every word of one, once: key, lang, phrase.
+
+    `sources` are the maps of phrases with document marks, which say where to read them.
+    """
+    known = docs.sparkSession.sparkContext.broadcast((maps, sources))
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", SPELLED_BYTES):
             lines = read_lines(batch)
-            found = marked(lines, known.value)[:len(maps)]
-            alone = np.unique(np.concatenate([found[0][0], found[0][0] + 1]))
+            marks, found = lines.marks() << np.uint64(MARK_SHIFT), []
+            for (at, keys), source in zip(marked(lines, known.value[0]), known.value[1], strict=False):
+                here = has_bit(source, keys ^ marks[at])
+                found.append((at[here], keys[here]))
+            alone = np.unique(np.concatenate([at + i for size, (at, _) in enumerate(found, 2) for i in range(size)]))
             raw, starts, ends = lines.text.data.tobytes(), lines.text.starts, lines.text.ends
             for size, (at, keys) in enumerate([(alone, lines.keys[alone]), *found], 1):
                 order, runs = grouped(keys)
@@ -226,9 +258,11 @@ def find_collocations(
     """
     docs = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     maps: list[np.ndarray] = []
+    sources: list[np.ndarray] = []
     for _ in range(2, longest + 1):
-        maps.append(frequent_map(docs, maps, least))
-    spelled = candidates(docs, maps)
+        for kept, found in zip((maps, sources), frequent_maps(docs, maps, least), strict=True):
+            kept.append(found)
+    spelled = candidates(docs, maps, sources)
     counts, totals = count_phrases(docs, spelled)
     counted = written(spelled.join(counts, "key").where(F.col("n") >= least).select("lang", "phrase", "n"), "phrases")
 
