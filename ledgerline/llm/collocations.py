@@ -30,7 +30,7 @@ from ledgerline.llm.tables import written
 from ledgerline.llm.text import Words, flat_bytes, grouped, mix, span_hashes, window_hashes, words
 
 NO_LANGUAGE = "und"
-PHRASES = 750_000
+PHRASES = 400_000
 SLOTS = 1 << 26
 MARK_BITS = 16
 MARK_SHIFT = 10
@@ -201,12 +201,13 @@ def count_phrases(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataF
     counted = [docs.sparkSession.createDataFrame([], "key long, lang string, n long")]
 
     for part in range(parts):
-        row = tries.where(F.col("part") == part).first()
-        if row is None:
+        row = tries.where(F.col("part") == part).toArrow()
+        if not row.num_rows:
             continue
-        base, check, accept = (np.frombuffer(a, np.int32) for a in row.arrays[:3])
-        known = context.broadcast((Trie(base, check, accept, row.digits), np.frombuffer(row.arrays[3], np.uint64), np.frombuffer(row.arrays[4], np.int64)))
-        del row, base, check, accept
+        arrays = [x.as_buffer() for x in row.column("arrays")[0]]
+        trie = Trie(*(np.frombuffer(a, np.int32) for a in arrays[:3]), row.column("digits")[0].as_py())
+        known = context.broadcast((trie, np.frombuffer(arrays[3], np.uint64), np.frombuffer(arrays[4], np.int64)))
+        del row, arrays, trie
 
         def count(batches: Iterator[pa.RecordBatch], known=known, totals=part == 0) -> Iterator[pa.RecordBatch]:
             trie, alphabet, keys = known.value
