@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import line_amount, safe_ratio, whole_dollars
-from ledgerline.operators.ranking import dense_rank_desc
+from ledgerline.operators.ranking import dense_rank_desc, dense_rank_within
 from ledgerline.sources.tables import shared_root
 
 RAG_GREEN = "Green - On Track"
@@ -211,6 +211,30 @@ def member_revenue_rank(
     )
 
 
+def account_ranking(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers ranked by revenue within each year and segment, beside their rank a year earlier.
+
+    Customers of one name and segment count as one. Sales of unknown customers have no name
+    and no segment, which is a group like any other. The fact is reduced to one row per year
+    and customer before it meets the customers.
+    """
+    per_customer = measure_by(with_year(fact), ["year", "customer_id"], _r=revenue())
+    named = per_customer.join(customers.select("customer_id", "customer_name", "segment"), "customer_id", "left")
+    accounts = named.groupBy("year", "segment", "customer_name").agg(F.sum("_r").cast(DecimalType(38, 4)).alias("revenue"))
+    # One row per account and year, read several times by the ranking.
+    shared_root(fact.sparkSession)
+    ranked = dense_rank_within(accounts.checkpoint(), "revenue", ["year", "segment"], "revenue_rank").checkpoint()
+    before = ranked.select(
+        (F.col("year") + 1).alias("_year"), F.col("segment").alias("_segment"), F.col("customer_name").alias("_name"),
+        F.col("revenue_rank").alias("prior_year_rank"))
+    same = (
+        (F.col("year") == F.col("_year")) & F.col("segment").eqNullSafe(F.col("_segment"))
+        & F.col("customer_name").eqNullSafe(F.col("_name"))
+    )
+    return ranked.join(before, same, "left").select(
+        "year", "segment", "customer_name", "revenue", "revenue_rank", "prior_year_rank")
+
+
 # ---------------------------------------------------------------- shares
 
 

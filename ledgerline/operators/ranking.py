@@ -1,8 +1,11 @@
-"""Global dense ranks without funnelling every row through one task."""
+"""Dense ranks, over all rows or within groups, without funnelling a large group through one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -70,3 +73,35 @@ def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank", slice
         value_col, (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col)
     )
     return df.join(ranks, value_col, "left")
+
+
+def dense_rank_within(
+    df: DataFrame, value_col: str, by: Sequence[str], rank_col: str = "rank", slices: int | None = None
+) -> DataFrame:
+    """Add the dense rank of `value_col` within each group of `by`, highest first; NULL groups are groups.
+
+    A group that holds most rows would be sorted by one task. As in `dense_rank_desc`,
+    values are cut into ordered slices; each slice of a group is ranked by itself and
+    shifted by the distinct values in the group's higher slices, of which there are at most
+    `slices`. NULL values get a NULL rank. `df` is read several times, so it should be a
+    stored table.
+    """
+    by = list(by)
+    n = max(1, slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = df.select(*by, value_col).where(F.col(value_col).isNotNull()).distinct()
+    numeric = isinstance(values.schema[value_col].dataType, NumericType)
+    key = F.col(value_col).cast("double") if numeric else F.col(value_col)
+    above = F.lit(0)
+    for bound in slice_bounds(values, value_col, n):
+        above = above + F.when(key < F.lit(bound), 1).otherwise(0)
+    sliced = values.withColumn("_slice", above)
+    local = sliced.withColumn("_pos", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(F.col(value_col).desc())))
+    higher = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("_n")).withColumn("_offset", F.coalesce(F.sum("_n").over(higher), F.lit(0)))
+
+    def same(left: str, right: str, columns: list[str]) -> Column:
+        return reduce(Column.__and__, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
+
+    ranks = local.alias("l").join(offsets.alias("o"), same("l", "o", [*by, "_slice"])).select(
+        "l.*", (F.col("_offset") + F.col("_pos")).cast("int").alias(rank_col))
+    return df.alias("d").join(ranks.alias("r"), same("d", "r", [*by, value_col]), "left").select("d.*", rank_col)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import measures as M
-from ledgerline.operators import quality, security
+from ledgerline.operators import baskets, periods, quality, security
 from ledgerline.plans.settings import AS_OF, REPORT_END, REPORT_START
 from ledgerline.plans.silver import fact, typed_sales
 from ledgerline.sources.tables import read_table
@@ -267,3 +267,23 @@ def check_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality check: typed sales whose customer is not in the customer master."""
     return quality.check_foreign_key(typed_sales(spark, data_dir), read_table(spark, data_dir, "customer_master"))
+
+
+def revenue_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per day, month, quarter and year and region, with comparisons and rolling sums."""
+    return periods.revenue_by_grain(fact(spark, data_dir), REPORT_START, REPORT_END)
+
+
+def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers ranked within each year and segment, beside last year's rank."""
+    return M.account_ranking(fact(spark, data_dir), read_table(spark, data_dir, "customer_master"))
+
+
+def customer_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per month and region who bought nothing in the three months after."""
+    return baskets.churn_by_month(fact(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in the same orders, with their lift."""
+    return baskets.products_bought_together(fact(spark, data_dir))

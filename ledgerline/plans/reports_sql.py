@@ -216,3 +216,66 @@ SELECT f.year_month, c.segment, CAST(SUM({AMOUNT.replace('quantity', 'f.quantity
        COUNT(f.sale_id) AS orders, COUNT(DISTINCT f.customer_id) AS customers
 FROM f LEFT JOIN customer_master c ON c.customer_id = f.customer_id
 GROUP BY 1, 2"""
+
+
+def _range_sum(first: str, last: str) -> str:
+    return f"(SELECT CAST(SUM(amount) AS DECIMAL(38,4)) FROM daily d WHERE d.region = p.region AND d.day >= {first} AND d.day <= {last})"
+
+
+def _month_end_back(day: str, months: int) -> str:
+    back = f"CAST({day} - INTERVAL {months} MONTH AS DATE)"
+    return f"CASE WHEN last_day({day}) = {day} THEN last_day({back}) ELSE {back} END"
+
+
+def _moved_end(months: int) -> str:
+    back = f"CAST(period_end - INTERVAL {months} MONTH AS DATE)"
+    return f"CASE WHEN grain = 'day' THEN {back} ELSE last_day({back}) END"
+
+
+REVENUE_BY_GRAIN_SQL = f"""{WITH_FACT}, {REGIONS},
+daily AS (SELECT region, sale_date AS day, SUM({AMOUNT}) AS amount FROM f GROUP BY 1, 2),
+periods AS (
+  SELECT grain, CAST(s AS DATE) AS period_start, CAST(s + step - INTERVAL 1 DAY AS DATE) AS period_end, region
+  FROM (VALUES ('day', INTERVAL 1 DAY), ('month', INTERVAL 1 MONTH), ('quarter', INTERVAL 3 MONTH), ('year', INTERVAL 12 MONTH)) g(grain, step),
+       LATERAL (SELECT unnest(generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2024-12-31', step)) AS s), regions
+), sums AS (
+  SELECT grain, period_start, region, {_range_sum("period_start", "period_end")} AS revenue,
+         {_range_sum("CAST(period_start - INTERVAL 12 MONTH AS DATE)", _moved_end(12))} AS prior_year,
+         {_range_sum("CAST(period_start - INTERVAL 1 MONTH AS DATE)", _moved_end(1))} AS prior_month,
+         {_range_sum("(" + _month_end_back("period_end", 3) + ") + 1", "period_end")} AS revenue_rolling_3m,
+         {_range_sum("(" + _month_end_back("period_end", 12) + ") + 1", "period_end")} AS revenue_rolling_12m
+  FROM periods p
+)
+SELECT grain, period_start, region, revenue, prior_year AS revenue_prior_year,
+       CAST(COALESCE(revenue, 0) - prior_year AS DOUBLE) / NULLIF(CAST(prior_year AS DOUBLE), 0) AS revenue_yoy,
+       CAST(COALESCE(revenue, 0) - prior_month AS DOUBLE) / NULLIF(CAST(prior_month AS DOUBLE), 0) AS revenue_mom,
+       revenue_rolling_3m, revenue_rolling_12m
+FROM sums"""
+
+ACCOUNT_RANKING_SQL = f"""{WITH_FACT}, accounts AS (
+  SELECT CAST(year(sale_date) AS INTEGER) AS year, segment, customer_name, CAST(SUM({AMOUNT}) AS DECIMAL(38,4)) AS revenue
+  FROM f LEFT JOIN customer_master c USING (customer_id) GROUP BY 1, 2, 3
+), ranked AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY year, segment ORDER BY revenue DESC) AS INTEGER) AS revenue_rank FROM accounts)
+SELECT r.*, p.revenue_rank AS prior_year_rank
+FROM ranked r LEFT JOIN ranked p
+  ON p.year = r.year - 1 AND p.segment IS NOT DISTINCT FROM r.segment AND p.customer_name IS NOT DISTINCT FROM r.customer_name"""
+
+CUSTOMER_CHURN_BY_MONTH_SQL = f"""{WITH_FACT}, active AS (
+  SELECT DISTINCT customer_id, region, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM f WHERE customer_id IS NOT NULL
+), marked AS (
+  SELECT a.*, NOT EXISTS (
+    SELECT 1 FROM active b WHERE b.customer_id = a.customer_id AND b.month > a.month AND b.month <= a.month + INTERVAL 3 MONTH) AS churned
+  FROM active a WHERE a.month + INTERVAL 3 MONTH <= (SELECT date_trunc('month', MAX(sale_date)) FROM f)
+)
+SELECT strftime(month, '%Y-%m') AS year_month, region, COUNT(*) AS active_customers,
+       COUNT(*) FILTER (churned) AS churned_customers, COUNT(*) FILTER (churned) / COUNT(*) AS churn_rate
+FROM marked GROUP BY month, region"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""{WITH_FACT}, lines AS (
+  SELECT DISTINCT regexp_replace(sale_id, '-[^-]*$', '', 's') AS order_no, product_id FROM f WHERE product_id IS NOT NULL
+), held AS (SELECT product_id, COUNT(*) AS n FROM lines GROUP BY 1), pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS orders_together
+  FROM lines a JOIN lines b ON a.order_no = b.order_no AND a.product_id < b.product_id GROUP BY 1, 2
+)
+SELECT p.*, CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_no) FROM lines) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b"""
