@@ -60,14 +60,17 @@ def derive_revenue(df: DataFrame) -> DataFrame:
     )
 
 
-def type_sales(landing: DataFrame) -> DataFrame:
-    """The silver typing stage: cast, normalise region, fill defaults and price each row."""
+def type_sales(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver typing stage: cast, normalise region, fill defaults and price each row.
+
+    Columns in `keep` are passed on beside the typed ones.
+    """
     return (
         landing.transform(cast_columns)
         .transform(normalize_text)
         .transform(fill_defaults)
         .transform(derive_revenue)
-        .select(*TYPED_COLUMNS)
+        .select(*TYPED_COLUMNS, *keep)
     )
 
 

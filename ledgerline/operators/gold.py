@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,17 @@ def rollup_from_monthly(monthly: DataFrame) -> DataFrame:
     )
 
 
+def covering_dimension(fact: DataFrame, master: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """A dimension with one row for every key in the master data or on a sale, so that joins lose no sales.
+
+    Keys found only on sales have `in_master` false and NULL in the other columns. The fact
+    is reduced to its distinct keys before the join.
+    """
+    known = master.where(F.col(key).isNotNull()).select(key, *columns, F.lit(True).alias("in_master"))
+    sold = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    return known.join(sold, key, "full_outer").select(key, *columns, F.coalesce("in_master", F.lit(False)).alias("in_master"))
+
+
 def date_spine(spark: SparkSession, start: dt.date, end: dt.date, col: str = "date") -> DataFrame:
     """One row per day from `start` to `end`, both included, generated in parallel."""
     days = (end - start).days + 1

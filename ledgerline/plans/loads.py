@@ -9,6 +9,7 @@ driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ NEW_SOURCES = [
     ("IncrementalLoad", "dbo.sales", "modified_date"),
     ("FullLoad", "dbo.stock", "updated_at"),
 ]
+# The source tables that can be read here, and where their rows are.
+SOURCE_FILES = {"dbo.sales": "sale_landing", "dbo.customers": "customer_master", "dbo.products": "product_catalog"}
 RELOAD_TABLES = ["customer_master", "product_catalog", "revenue_targets", "region_access"]
 
 
@@ -200,3 +203,18 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_reload_job(
         spark, data_dir, RELOAD_TABLES, f"{folder}/landing", f"{folder}/run_log", RUN_BATCH, RUN_TS
     )
+
+
+def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source registered for the incremental pipeline loaded in one run, with its outcome."""
+    from ledgerline.plans import source_loads
+
+    folder = run_folder(spark, "load_all_sources")
+    state = read_table(spark, data_dir, "load_control")
+    read_table(spark, data_dir, "load_run_log").select(*control.LOG_COLUMNS).write.parquet(f"{folder}/run_log")
+    results = source_loads.load_sources(
+        state, {table: partial(read_table, spark, data_dir, name) for table, name in SOURCE_FILES.items()}, INCREMENTAL_PIPELINE,
+        f"{folder}/state", f"{folder}/landing", f"{folder}/run_log", RUN_BATCH, RUN_TS,
+    )
+    source_loads.advance_watermarks(state, results, RUN_TS).write.parquet(f"{folder}/load_control")
+    return results

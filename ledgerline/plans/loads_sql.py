@@ -68,3 +68,21 @@ FULL_RELOAD_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, 'SUCCESS' AS status, COUNT(*) AS rows_copied FROM {t}"
     for t in ["customer_master", "product_catalog", "revenue_targets", "region_access"]
 )
+
+LOAD_ALL_SOURCES_SQL = """
+WITH marks AS (
+  SELECT c.*, CASE WHEN watermark_col = 'modified_date' THEN CASE source_table
+           WHEN 'dbo.sales' THEN (SELECT MAX(modified_date) FROM sale_landing)
+           WHEN 'dbo.customers' THEN (SELECT MAX(modified_date) FROM customer_master)
+           WHEN 'dbo.products' THEN (SELECT MAX(modified_date) FROM product_catalog) END END AS high,
+         watermark_col = 'modified_date' AND source_table IN ('dbo.sales', 'dbo.customers', 'dbo.products') AS readable
+  FROM load_control c WHERE pipeline_name = 'IncrementalLoad'
+)
+SELECT id, source_table, CASE WHEN readable THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+       CASE WHEN NOT readable THEN 0 WHEN source_table = 'dbo.sales' THEN
+         (SELECT COUNT(*) FROM sale_landing s WHERE s.modified_date > last_load_time AND s.modified_date <= high)
+       WHEN source_table = 'dbo.customers' THEN
+         (SELECT COUNT(*) FROM customer_master s WHERE s.modified_date > last_load_time AND s.modified_date <= high)
+       ELSE (SELECT COUNT(*) FROM product_catalog s WHERE s.modified_date > last_load_time AND s.modified_date <= high) END AS rows_copied,
+       CASE WHEN readable AND high > last_load_time THEN high ELSE last_load_time END AS watermark
+FROM marks"""

@@ -12,18 +12,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import batch_day_start
-from ledgerline.operators import bronze, cleanse, dedup, gold, merge, quality
+from ledgerline.functions import batch_day_start, utc_date
+from ledgerline.operators import bronze, cleanse, dedup, gold, lineage, merge, quality
 from ledgerline.plans.settings import (
     AS_OF, HISTORY_CUTOFF_BATCH, RUN_BATCH, RUN_TS, SAMPLE_BATCH, SOURCE_TABLE,
 )
 from ledgerline.plans.silver import landing
 from ledgerline.sources import landing as landing_zone
 from ledgerline.sources.layout import write_clustered, zorder_write
-from ledgerline.sources import sinks
+from ledgerline.sources import history_store, sinks
 from ledgerline.sources.sinks import append_batches
 from ledgerline.sources.tables import read_table, run_folder
 
@@ -64,16 +64,19 @@ def bronze_as_landed(bronze_df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def batch_versions(valid: DataFrame) -> DataFrame:
+def batch_versions(valid: DataFrame, audit: dict[str, Column] | None = None) -> DataFrame:
     """One row per (sale, batch): the batch's newest valid version, stamped with the batch time.
 
+    `audit` adds columns that tell where the row came from.
+
     Late rows count in the batch where they landed. The pick is an aggregate
     with partial maxima taken before the shuffle, so however often one sale is
     re-sent, the Type 2 walk that follows sees at most one row per sale and
     batch.
     """
     per_batch = dedup.latest_by_max(valid, ["sale_id", "batch_id"], dedup.LATEST_SALE_ORDER_COLUMNS)
-    return per_batch.select(*cleanse.BUSINESS_COLUMNS, batch_day_start("batch_id").alias("_t"))
+    added = [c.alias(name) for name, c in (audit or {}).items()]
+    return per_batch.select(*cleanse.BUSINESS_COLUMNS, *added, batch_day_start("batch_id").alias("_t"))
 
 
 def silver_history(landed: DataFrame, as_of: dt.date, history: DataFrame | None = None) -> DataFrame:
@@ -109,28 +112,38 @@ class SilverResult:
 
 
 def silver_job(
-    landed: DataFrame, out: str, as_of: dt.date, history: DataFrame | None = None
+    landed: DataFrame, out: str, as_of: dt.date, processed_at: dt.datetime | None = None, run_id: str | None = None
 ) -> SilverResult:
     """Type, validate, quarantine, deduplicate and merge landed batches.
 
-    Rejects are appended to `<out>/quarantine` one partition per batch, so a
-    re-run batch replaces its own rejects (`read_quarantine` reads them). The new history is written to
-    `<out>/history` (a new location: the previous history may be an input).
-    Re-running processed batches against the written history changes nothing.
+    Rejects go to `<out>/quarantine`, one partition per batch, so a re-run batch replaces its
+    own rejects (`read_quarantine` reads them). New batches are merged into the history at
+    `<out>/history` (`read_history` reads it): closed versions are never written again, and
+    open ones only in the buckets the batches touch. Batches merged before change nothing.
 
-    The stage counts come from one aggregate over the typed rows, so a batch
-    without rejects is counted like any other; versions are counted on the
-    written history, and the bronze count reads only the batch columns.
+    Each version keeps the audit columns of the landed row that opened it, and is stamped
+    with the time and id of the run that did. The stage counts come from one aggregate over
+    the typed rows; versions are counted on the written history.
     """
     spark = landed.sparkSession
     valid = cleanse.is_valid(as_of)
-    typed = cleanse.type_sales(landed)
-    write_quarantine(typed, f"{out}/quarantine", as_of)
+    typed = cleanse.type_sales(landed, keep=("load_type",))
+    write_quarantine(typed.drop("load_type"), f"{out}/quarantine", as_of)
     stages = typed.agg(
-        F.count("*").alias("typed"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("quarantined")
+        F.count("*").alias("typed"), F.count_if(valid).alias("valid"), F.count_if(~valid).alias("quarantined"),
+        F.collect_set("batch_id").alias("batches"),
     ).first()
-    silver_history(landed, as_of, history).write.mode("overwrite").parquet(f"{out}/history")
-    versions = spark.read.parquet(f"{out}/history").agg(
+    new = sorted(set(stages["batches"]) - history_store.read_commits(spark, f"{out}/history").batches)
+    if new:
+        audit = {
+            "_ingested_at": batch_day_start("batch_id"), "_batch_id": F.col("batch_id"), "_source_table": F.lit(SOURCE_TABLE),
+            "_source_file": F.col("landing_file"), "_load_type": F.col("load_type"),
+            "_silver_processed_at": F.lit(processed_at) if processed_at else F.current_timestamp(),
+            "_silver_batch_id": F.lit(run_id or new[-1]),
+        }
+        changes = batch_versions(cleanse.filter_valid(typed, as_of).where(F.col("batch_id").isin(new)), audit)
+        history_store.merge_history(changes, f"{out}/history", new[-1], new, ["sale_id"])
+    versions = history_store.read_history(spark, f"{out}/history").agg(
         F.count(F.lit(1)).alias("history_versions"), F.count_if("_is_current").alias("current_versions")
     ).first()
     counts = {
@@ -230,7 +243,7 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver history after every landed batch, read back from its table."""
     folder = run_folder(spark, "silver_transform")
     result = silver_job(landing(spark, data_dir), folder, AS_OF)
-    return spark.read.parquet(result.history_path).select(*HISTORY_COLUMNS)
+    return history_store.read_history(spark, result.history_path).select(*HISTORY_COLUMNS)
 
 
 def _history_and_source(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -281,7 +294,7 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold fact built from the current silver versions, read back from its table."""
     folder = run_folder(spark, "gold_build")
     silver = silver_job(landing(spark, data_dir), f"{folder}/silver", AS_OF)
-    current = merge.current_rows(spark.read.parquet(silver.history_path))
+    current = merge.current_rows(history_store.read_history(spark, silver.history_path))
     paths = gold_job(current, f"{folder}/gold", RUN_TS, RUN_BATCH)
     return spark.read.parquet(paths["fact_sales"]).select(
         *gold.FACT_COLUMNS, "_gold_loaded_at", "_batch_id"
@@ -295,7 +308,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze_ingest_job(landing_zone.read_landing_all(spark, root, LANDING_TABLE), f"{folder}/bronze")
     bronze_df = bronze_as_landed(read_bronze(spark, f"{folder}/bronze"))
     silver = silver_job(bronze_df, f"{folder}/silver", AS_OF)
-    current = merge.current_rows(spark.read.parquet(silver.history_path))
+    current = merge.current_rows(history_store.read_history(spark, silver.history_path))
     paths = gold_job(current, f"{folder}/gold", RUN_TS, RUN_BATCH)
     return spark.read.parquet(paths["agg_sales_monthly"]).select(*gold.MONTHLY_COLUMNS)
 
@@ -350,3 +363,54 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigg
     for _ in range(2):
         run_bronze_stream(spark, landed_dir, schema, sink, SOURCE_TABLE, max_files_per_trigger)
     return read_bronze_stream(spark, sink)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale month's revenue as known at every later month start."""
+    result = silver_job(landing(spark, data_dir), run_folder(spark, "revenue_restatement"), AS_OF)
+    return lineage.revenue_restatement(history_store.read_history(spark, result.history_path))
+
+
+def landed_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rejects and open and closed versions of every landed file; bronze and silver registered by name."""
+    folder = run_folder(spark, "landed_file_lineage")
+    landed = landing(spark, data_dir)
+    sinks.overwrite_table(bronze.bronze_rows(landed, SOURCE_TABLE), "bronze_sales", f"{folder}/bronze_sales")
+    result = silver_job(landed, f"{folder}/silver", AS_OF, RUN_TS, RUN_BATCH)
+    history = history_store.read_history(spark, result.history_path)
+    silver = sinks.overwrite_table(history, "silver_sales", f"{folder}/silver_sales")
+    return lineage.landed_file_lineage(cleanse.type_sales(landed), silver, AS_OF)
+
+
+def quarantine_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose newest landed row was rejected, and what the fact shows for them."""
+    return lineage.quarantine_follow_up(cleanse.type_sales(landing(spark, data_dir)), AS_OF)
+
+
+def publish_star(
+    current: DataFrame, customers: DataFrame, products: DataFrame, out: str, loaded_at: dt.datetime, batch_id: str
+) -> dict[str, DataFrame]:
+    """Write and register the sales fact and dimensions that cover every key on it, each replacing its earlier contents."""
+    spark = current.sparkSession
+    fact = gold.stamp(gold.build_fact(current.select(*cleanse.BUSINESS_COLUMNS)), loaded_at, batch_id)
+    tables = {"fact_sales": sinks.overwrite_table(fact, "fact_sales", f"{out}/fact_sales")}
+    fact = tables["fact_sales"]
+    dated = customers.withColumn("created_at", utc_date("created_at"))
+    dimensions = {
+        "dim_customer": gold.covering_dimension(fact, dated, "customer_id", ["customer_name", "segment", "region", "created_at"]),
+        "dim_product": gold.covering_dimension(fact, products, "product_id", ["product_name", "category", "list_price", "is_active"]),
+        "dim_region": fact.select("region").distinct(),
+        "dim_date": gold.build_dim_date(spark),
+    }
+    return tables | {name: sinks.overwrite_table(df, name, f"{out}/{name}") for name, df in dimensions.items()}
+
+
+def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting star written and registered by name; returns the customer dimension."""
+    folder = run_folder(spark, "star_schema_publish")
+    silver = silver_job(landing(spark, data_dir), f"{folder}/silver", AS_OF)
+    current = merge.current_rows(history_store.read_history(spark, silver.history_path))
+    return publish_star(
+        current, read_table(spark, data_dir, "customer_master"), read_table(spark, data_dir, "product_catalog"),
+        f"{folder}/gold", RUN_TS, RUN_BATCH,
+    )["dim_customer"]

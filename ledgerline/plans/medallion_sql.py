@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerline.plans.silver_sql import (
-    FILTER_VALID_SQL, QUARANTINE_ROWS_SQL, TYPED_SALES_SQL, VALID_PREDICATE,
+    DEDUP_LATEST_SQL, FILTER_VALID_SQL, QUARANTINE_ROWS_SQL, TYPED_SALES_SQL, VALID_PREDICATE,
 )
 
 LANDED_COLUMNS = "sale_id, customer_id, product_id, sale_date, quantity, unit_price, region, order_note, modified_date"
@@ -132,3 +132,51 @@ UNION ALL {_report_row('Orphan customer_id', 'COUNT(*) FILTER (WHERE customer_id
 
 OVERWRITE_TABLE_SQL = TYPED_SALES_SQL
 APPEND_TABLE_SQL = QUARANTINE_ROWS_SQL
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH h AS ({SILVER_TRANSFORM_SQL}), times AS (
+  SELECT unnest(generate_series(
+    (SELECT date_trunc('month', MIN(_effective_from) - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH FROM h),
+    (SELECT date_trunc('month', MAX(_effective_from) - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH FROM h), INTERVAL 1 MONTH)) AS reported_at
+), known AS (
+  SELECT reported_at, strftime(sale_date, '%Y-%m') AS year_month, CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS sale_count
+  FROM times JOIN h ON _effective_from <= reported_at AND (_effective_to IS NULL OR _effective_to > reported_at) GROUP BY 1, 2
+)
+SELECT k.*, CAST(k.revenue - b.revenue AS DECIMAL(38,2)) AS restated_by
+FROM known k LEFT JOIN known b ON b.year_month = k.year_month AND b.reported_at + INTERVAL 1 MONTH = k.reported_at"""
+
+LANDED_FILE_LINEAGE_SQL = f"""
+WITH v AS ({FILTER_VALID_SQL}), per_batch AS (
+  SELECT *, {BATCH_TIME} AS t FROM v QUALIFY row_number() OVER (PARTITION BY sale_id, batch_id ORDER BY {ORDER_IN_BATCH}) = 1
+), opened AS (
+  SELECT * FROM per_batch WINDOW w AS (PARTITION BY sale_id ORDER BY t)
+  QUALIFY lag(t) OVER w IS NULL OR lag(quantity) OVER w IS DISTINCT FROM quantity OR lag(revenue) OVER w IS DISTINCT FROM revenue
+), versions AS (SELECT *, lead(t) OVER (PARTITION BY sale_id ORDER BY t) IS NULL AS is_open FROM opened)
+SELECT s.batch_id, s.landing_file, COUNT(*) AS landed_rows,
+       COUNT(*) - COALESCE((SELECT COUNT(*) FROM v WHERE v.batch_id = s.batch_id AND v.landing_file = s.landing_file), 0) AS quarantined_rows,
+       COALESCE((SELECT COUNT(*) FROM versions x WHERE is_open AND x.batch_id = s.batch_id AND x.landing_file = s.landing_file), 0) AS current_sales,
+       COALESCE((SELECT COUNT(*) FROM versions x WHERE NOT is_open AND x.batch_id = s.batch_id AND x.landing_file = s.landing_file), 0) AS closed_versions,
+       CAST(COALESCE((SELECT SUM(revenue) FROM versions x WHERE is_open AND x.batch_id = s.batch_id AND x.landing_file = s.landing_file), 0)
+            AS DECIMAL(38,2)) AS current_revenue
+FROM sale_landing s GROUP BY 1, 2"""
+
+QUARANTINE_FOLLOW_UP_SQL = f"""
+WITH newest AS (
+  SELECT * FROM ({TYPED_SALES_SQL}) t WHERE sale_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY {ORDER_IN_BATCH}) = 1
+), rejected AS (
+  SELECT DISTINCT n.*, q._failed_rules FROM newest n JOIN ({QUARANTINE_ROWS_SQL}) q
+    ON q.sale_id = n.sale_id AND q.batch_id = n.batch_id AND q.landing_file = n.landing_file
+    AND q.modified_date IS NOT DISTINCT FROM n.modified_date AND q.quantity = n.quantity AND q.unit_price = n.unit_price
+    AND q.sale_date IS NOT DISTINCT FROM n.sale_date
+)
+SELECT r.sale_id, CASE WHEN f.sale_id IS NULL THEN 'missing' ELSE 'outdated' END AS gold_state, r._failed_rules,
+       r.batch_id, r.landing_file, f.revenue AS gold_revenue
+FROM rejected r LEFT JOIN ({DEDUP_LATEST_SQL}) f ON f.sale_id = r.sale_id"""
+
+STAR_SCHEMA_PUBLISH_SQL = f"""
+SELECT COALESCE(m.customer_id, f.customer_id) AS customer_id, customer_name, segment, region,
+       CAST(created_at AS DATE) AS created_at, m.customer_id IS NOT NULL AS in_master
+FROM customer_master m FULL JOIN (
+  SELECT DISTINCT customer_id FROM ({SILVER_TRANSFORM_SQL}) h WHERE _is_current AND customer_id IS NOT NULL
+) f ON f.customer_id = m.customer_id"""
