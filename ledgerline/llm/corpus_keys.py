@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -115,9 +116,11 @@ def entry_row(number: int, bundle: int, keys: np.ndarray, notes: np.ndarray) ->
     ], ["slice", "bundle", "keys", "notes"])
 
 
-def ask(docs: DataFrame, text: str, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def ask(
+    docs: DataFrame, text: str, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], slices: int | None = None,
+) -> DataFrame:
     """Each bundle's distinct keys and notes, straight from the documents."""
-    slices = slices_of(docs)
+    slices = slices or slices_of(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, batch in named_pieces(batches, text):
@@ -128,20 +131,23 @@ def ask(docs: DataFrame, text: str, keys_of: Callable[[pa.RecordBatch], tuple[np
 
 def answer(
     entries: DataFrame, note: str, reply: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]],
-    whole: bool = False,
+    whole: bool = False, apart: bool = False,
 ) -> DataFrame:
     """Answer for each slice, and return to each bundle the keys worth knowing there.
 
-    `reply` gets all entries of a task as two arrays, the keys and their notes (of numpy
+    `reply` gets all entries of a task (with `apart`: of one slice at a time, which Spark
+    puts in order, spilling where it must) as two arrays, the keys and their notes (of numpy
     type `note`), and returns which entries to send back and a note for every entry. With
     `whole`, bundle WHOLE also gets every distinct key with its note.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(s, b, unpack_keys(k), unpack_notes(n, note)) for batch in batches
-                for s, b, k, n in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
-        if not rows:
-            return
+        found = ((s, b, unpack_keys(k), unpack_notes(n, note)) for batch in batches
+                 for s, b, k, n in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, rows in groupby(found, key=lambda row: row[0] if apart else None):
+            yield from work_on(list(rows))
+
+    def work_on(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         keys, notes = np.concatenate([r[2] for r in rows]), np.concatenate([r[3] for r in rows])
         back, told = reply(keys, notes)
         if whole:
@@ -156,7 +162,8 @@ def answer(
             if chosen.any():
                 yield entry_row(number, bundle, own[chosen], told[part][chosen])
 
-    return entries.repartition(slices_of(entries), "slice").mapInArrow(work, ENTRIES)
+    dealt = entries.repartition(slices_of(entries), "slice")
+    return (dealt.sortWithinPartitions("slice") if apart else dealt).mapInArrow(work, ENTRIES)
 
 
 def totals(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ whole overlap is then compared word by word.
 
 The seeds are all ways to choose three of five neighbouring words. Cut an item into fives:
 if over two words of each stand in place on average, some five has three, and a seed hits.
-With MATCHED that holds for every item of up to 70 words, whichever words were replaced, and
+With MATCHED that holds for every item of up to REACH words, whichever words were replaced, and
 for every passage of LONG_ITEM words of a longer one. Only matches strewn more thinly than
 that over a longer item can be missed.
 
@@ -33,6 +33,8 @@ SEEDS = ("111", "1101", "1011", "11001", "10101", "10011")
 # An item leaked when so many of its words stand in place; of a long item, that share of LONG_ITEM words.
 MATCHED = 0.6
 LONG_ITEM = 50
+# Those words have to lie within so many in a row.
+REACH = 70
 BLOCK_BYTES = 16 << 20
 # About so many hits or words are looked at together.
 TOGETHER = 1 << 22
@@ -130,7 +132,14 @@ class Benchmark:
         same = np.concatenate([[0], np.cumsum(text.hashes[mine] == self.text.hashes[theirs])])
         ends = np.cumsum(high - low)
         count = same[ends] - same[ends - (high - low)]
-        leaked = count >= _least(self.matched, self.text.counts[item])
+        best, long = count.copy(), np.flatnonzero(high - low > REACH)
+        if len(long):
+            # Of a long item, the fullest REACH words in a row decide, or chance matches would add up over its length.
+            within = np.append(same[REACH:] - same[:-REACH], 0)
+            begin = (ends - (high - low))[long]
+            ranges = np.stack([begin, ends[long] - REACH + 1], axis=1).ravel()
+            best[long] = np.maximum.reduceat(within, ranges)[::2]
+        leaked = best >= _least(self.matched, self.text.counts[item])
         return np.stack([document[leaked], item[leaked], low[leaked], count[leaked]])
 
 
@@ -141,8 +150,10 @@ def leaked_items(
     """One row for each document and benchmark item found in it.
 
     Returns doc_id, item_id, start_word (where in the document), item_words and
-    matched_words. Words are compared in lower case (A-Z). Null and empty texts on either
-    side match nothing; a repeated row counts again. Other columns are not read.
+    matched_words. Of an item of over LONG_ITEM words, `matched` x LONG_ITEM have to
+    stand in place within some REACH words in a row. Words are compared in lower case (A-Z), and texts of any
+    length whole. Null and empty texts on either side match nothing, an empty table gives an
+    empty result, and a repeated row counts again. Other columns are not read.
     """
     docs = docs.select(doc_id, text)
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("words")).where("words is not null")

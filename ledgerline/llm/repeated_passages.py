@@ -32,6 +32,8 @@ from ledgerline.llm import corpus_keys as ck
 from ledgerline.llm.text import Words, grouped, member, mix, windows, words
 
 WINDOW = 35
+# Slices of the key range for each shuffle partition; a task holds one at a time.
+FINER = 4
 
 # Anchors are only candidates, so 48 of their 64 bits travel.
 _ANCHOR = ~np.uint64(0xFFFF)
@@ -141,7 +143,7 @@ def _repeated(docs: DataFrame, text: str, window: int) -> DataFrame:
     """Hashes of all passages that start at two places or more, for each bundle that holds them."""
     if window < 2:
         raise ValueError("window must be at least 2 words")
-    slices = ck.slices_of(docs)
+    slices = FINER * ck.slices_of(docs)
 
     def extend(bundle: int, batch: pa.RecordBatch, anchors: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
         own = words(batch.column(text))
@@ -151,9 +153,9 @@ def _repeated(docs: DataFrame, text: str, window: int) -> DataFrame:
         counts = np.minimum(np.diff(runs, append=len(hashes)), 2).astype(np.uint8)
         return ck.entry_rows(bundle, *_marked(own, hashes[order[runs]], counts, 2), slices)
 
-    probes = ck.ask(docs, text, lambda batch: _probe(words(batch.column(text)), window))
-    hits = ck.answer(probes, "u1", _hits)
-    return ck.answer(ck.tell(docs, text, hits, "u1", ck.ENTRIES, extend), "u1", _repeats)
+    probes = ck.ask(docs, text, lambda batch: _probe(words(batch.column(text)), window), slices)
+    hits = ck.answer(probes, "u1", _hits, apart=True)
+    return ck.answer(ck.tell(docs, text, hits, "u1", ck.ENTRIES, extend), "u1", _repeats, apart=True)
 
 
 def repeated_words(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

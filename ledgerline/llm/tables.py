@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.tables import run_folder
 
+LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
+
 
 def written(df: DataFrame, step: str) -> DataFrame:
     """The rows, written under the shared folder of `spark.checkpoint.dir` and read back."""
@@ -13,3 +18,20 @@ def written(df: DataFrame, step: str) -> DataFrame:
     path = f"{run_folder(spark, step)}.parquet"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_layout(spark: SparkSession) -> None:
+    """Have stored tables cut into the same partitions from now on, also when executors come or go.
+
+    Numbers that rows get from their place in a scan then mean the same rows in every job.
+    """
+    if not spark.conf.get(LEAST_PARTITIONS, None):
+        spark.conf.set(LEAST_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows of a stored table with a number for each, and the name of its column, which is a free one."""
+    keep_layout(docs.sparkSession)
+    taken = {c.lower() for c in docs.columns}
+    name = next(n for i in count() if (n := f"row_{i}") not in taken)
+    return docs.withColumn(name, F.monotonically_increasing_id()), name

@@ -257,7 +257,63 @@ def test_pipeline(spark, sf01):
     pieces = corpus_pipeline.run(spark, sf01)
     labels = read_table(spark, sf01, "labels")
     kept = pieces.select("doc_id").distinct().join(labels, "doc_id")
-    assert 0 < kept.where("quality = 0").count() < 5 < 200 < kept.where("quality = 1").count()
+    assert kept.where("quality = 0").count() < 5 < 200 < kept.where("quality = 1").count()
+
+
+def stored_rows(spark, rows, schema):
+    path = f"{run_folder(spark, 'test-documents')}.parquet"
+    spark.createDataFrame(rows, schema).repartition(6).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def test_pipeline_rows_are_told_apart_without_ids(spark, monkeypatch):
+    """Made-up documents whose ids are null or shared, in a table with columns that a stage might use itself."""
+    import corpus_pipeline
+
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(5_000)]
+    good = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(30)]
+    item = " ".join(rng.choices(vocabulary, k=40))
+    rows = [(rng.choice([None, 1, 2]), text, "en", "a", "p", "r") for text in good]
+    rows += [(1, "too short", "en", "a", "p", "r"), (None, None, None, None, None, None), (2, f"{good[0][:150]} {item}", "en", "a", "p", "r")]
+    docs = stored_rows(spark, rows, "doc_id long, text string, lang string, source string, place string, row_0 string")
+    kept = corpus_pipeline.keep_good(spark, docs, "").collect()
+    assert {r.text for r in kept} == set(good) | {rows[-1][1]} and len(kept) == 31
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: benchmark)
+    left = corpus_pipeline.drop_leaked(spark, docs, "")
+    assert left.columns == docs.columns and ordered(left.collect()) == ordered(rows[:-1])
+
+
+def test_pipeline_stages_on_an_empty_table(spark, sf01):
+    import corpus_pipeline
+
+    docs = stored_rows(spark, [], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = written(stage(spark, docs, sf01), name.replace(" ", "-"))
+        assert docs.count() == 0
+
+
+def test_long_benchmark_items(spark):
+    """Unrelated made-up texts agree in some words by chance, and a long item must not add those up."""
+    rng = random.Random(12)
+    vocabulary, weights = [f"w{i}" for i in range(300)], [1 / (i + 1) for i in range(300)]
+    item = rng.choices(vocabulary, weights, k=8_000)
+    texts = [rng.choices(vocabulary, weights, k=8_000) for _ in range(3)]
+    planted = [x if i % 3 else "other" for i, x in enumerate(item[4_000:4_050])]
+    texts += [texts[0][:500] + planted + texts[0][500:900]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+
+    def leaks(text):
+        for shift in range(-len(item), len(text)):
+            low, high = max(shift, 0), min(shift + len(item), len(text))
+            same = np.concatenate([[0], np.cumsum([text[i] == item[i - shift] for i in range(low, high)])])
+            if len(same) > 70 and (same[70:] - same[:-70]).max() >= 30:
+                return True
+        return False
+
+    assert [r.doc_id for r in found] == [3] and leaks(texts[3][450:600]) and not leaks(texts[1][:300])
 
 
 def test_one_row_of_each_group_stays_whole(spark):
