@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import run_folder
 
 LEAST_PARTITIONS = "spark.sql.files.minPartitionNum"
+# Whole texts travel to Python in batches of this size at most, instead of four times as much.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
 
 
 def written(df: DataFrame, step: str) -> DataFrame:
@@ -24,7 +26,10 @@ def keep_layout(spark: SparkSession) -> None:
     """Have stored tables cut into the same partitions from now on, also when executors come or go.
 
     Numbers that rows get from their place in a scan then mean the same rows in every job.
+    Settings that the session already has stay as they are.
     """
+    if not spark.conf.get(BATCH_BYTES[0], None):
+        spark.conf.set(*BATCH_BYTES)
     if not spark.conf.get(LEAST_PARTITIONS, None):
         spark.conf.set(LEAST_PARTITIONS, str(spark.sparkContext.defaultParallelism))
 
