@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus_keys import pieces
 from ledgerline.llm.double_array import Trie, build_trie
-from ledgerline.llm.tables import written
+from ledgerline.llm.tables import send_small_batches, written
 from ledgerline.llm.text import Words, flat_bytes, grouped, mix, span_hashes, window_hashes, words
 
 NO_LANGUAGE = "und"
@@ -35,9 +35,8 @@ SLOTS = 1 << 26
 MARK_BITS = 16
 MARK_SHIFT = 10
 BLOCK = 1 << 15
-# Texts taken at once where phrases become Python strings, which need far more room than their hashes.
-SPELLED_BYTES = 4 << 20
-HASHED_BYTES = 8 << 20
+# Texts taken at once; hashes and Python strings need many times their room.
+TEXT_BYTES = 4 << 20
 
 # What parts words, and what phrases never cross.
 STOPS = np.zeros(256, bool)
@@ -131,7 +130,7 @@ def frequent_maps(docs: DataFrame, maps: list[np.ndarray], least: int) -> tuple[
     known = docs.sparkSession.sparkContext.broadcast(maps)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", HASHED_BYTES):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             lines = read_lines(batch)
             at, keys = marked(lines, known.value)[-1]
             if len(at):
@@ -153,7 +152,7 @@ def candidates(docs: DataFrame, maps: list[np.ndarray], sources: list[np.ndarray
     known = docs.sparkSession.sparkContext.broadcast((maps, sources))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", SPELLED_BYTES):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             lines = read_lines(batch)
             marks, found = lines.marks() << np.uint64(MARK_SHIFT), []
             for (at, keys), source in zip(marked(lines, known.value[0]), known.value[1], strict=False):
@@ -212,7 +211,7 @@ def count_phrases(docs: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataF
         def count(batches: Iterator[pa.RecordBatch], known=known, totals=part == 0) -> Iterator[pa.RecordBatch]:
             trie, alphabet, keys = known.value
             seen = np.zeros(len(keys), np.int64)
-            for batch in pieces(batches, "text", HASHED_BYTES):
+            for batch in pieces(batches, "text", TEXT_BYTES):
                 lines = read_lines(batch)
                 if totals:
                     yield _rows(["key", "lang", "n"], pa.nulls(len(lines.languages), pa.int64()), pa.array(lines.languages, pa.string()),
@@ -257,6 +256,7 @@ def find_collocations(
     each time, a null language is `und`, and other columns are ignored. An empty table, or one
     without frequent phrases, gives an empty result.
     """
+    send_small_batches(docs.sparkSession)
     docs = docs.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
     maps: list[np.ndarray] = []
     sources: list[np.ndarray] = []

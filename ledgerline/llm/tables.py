@@ -22,14 +22,19 @@ def written(df: DataFrame, step: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Python get whole texts in batches of BATCH_BYTES, unless the session has a setting of its own."""
+    if not spark.conf.get(BATCH_BYTES[0], None):
+        spark.conf.set(*BATCH_BYTES)
+
+
 def keep_layout(spark: SparkSession) -> None:
     """Have stored tables cut into the same partitions from now on, also when executors come or go.
 
     Numbers that rows get from their place in a scan then mean the same rows in every job.
     Settings that the session already has stay as they are.
     """
-    if not spark.conf.get(BATCH_BYTES[0], None):
-        spark.conf.set(*BATCH_BYTES)
+    send_small_batches(spark)
     if not spark.conf.get(LEAST_PARTITIONS, None):
         spark.conf.set(LEAST_PARTITIONS, str(spark.sparkContext.defaultParallelism))
 
