@@ -35,6 +35,8 @@ STEPS = 4
 CUT = 6.0
 # A statistic of n words counts for n / (n + SHORT) of its squared distance, as short texts vary more.
 SHORT = 30
+# Texts are measured in pieces of so many bytes (a longer text by itself), which bounds a worker's memory.
+PIECE_BYTES = 4 << 20
 # The least standard deviation of a transformed statistic; most texts hold no symbols at all.
 LEAST_SPREAD = 0.02
 
@@ -92,7 +94,7 @@ def document_statistics(docs: DataFrame, keep: list[str], text: str = "text") ->
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_doubled"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, batch in ck.named_pieces(batches, text):
+        for batch in ck.pieces(batches, text, PIECE_BYTES):
             own = words(batch.column(text))
 
             def by_document(chosen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
