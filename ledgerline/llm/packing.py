@@ -84,8 +84,9 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        encoder = word_encoder(tokenizer)
         for _, batch in ck.named_pieces(batches, text):
-            ids, bounds = word_encoder(tokenizer).encode(batch.column(text), end)
+            ids, bounds = encoder.encode(batch.column(text), end)
             sequences = harmonic_sequences(np.diff(bounds), capacity)
             pieces = np.array([piece for sequence in sequences for piece in sequence], np.int64).reshape(-1, 3)
             documents, starts, lengths = pieces.T
@@ -102,6 +103,8 @@ def pack_documents(
                     pa.array(np.diff(bounds)[documents[part]]), pa.array(number + of[part]), pa.array(offsets[part]),
                 ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
             number += len(sequences)
+        # Spark uses this worker again for other jobs, which need the memory.
+        encoder.forget()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.mapInArrow(pack, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
