@@ -35,14 +35,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import corpus_keys as ck
+from ledgerline.llm.tables import numbered
 from ledgerline.llm.word_encoder import word_encoder
 
 MAGIC = b"TOKB"
 LEVEL = 3
 DICTIONARY_BYTES = 112_640
-# The dictionary is trained on so many documents, chosen by a hash, and so many ids of each.
+# The dictionary is trained on so many documents, chosen by a hash, and so many ids of each, in runs spread over all of it.
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_IDS = 4_096
+SAMPLE_RUN = 256
 
 
 def pack_block(frames: list[bytes], counts: np.ndarray, width: int, dictionary_hash: bytes) -> bytes:
@@ -61,20 +63,37 @@ def unpack_block(block: bytes, dictionary_hash: bytes) -> tuple[np.ndarray, np.n
     return counts, offsets, width, memoryview(block)[52 + 16 * n:]
 
 
-def _train(docs: DataFrame, tokenizer: str, end: int, width: int, doc_id: str, text: str) -> bytes:
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        samples = []
+def _spread(ids: np.ndarray) -> np.ndarray:
+    """At most SAMPLE_IDS ids, in runs at even distances from the first id to the last."""
+    if len(ids) <= SAMPLE_IDS:
+        return ids
+    starts = np.linspace(0, len(ids) - SAMPLE_RUN, SAMPLE_IDS // SAMPLE_RUN).astype(np.int64)
+    return ids[(starts[:, None] + np.arange(SAMPLE_RUN)).ravel()]
+
+
+def _sampled(docs: DataFrame, text: str) -> DataFrame:
+    """The texts to learn from. Rows are chosen by their numbers, so no other text leaves its task."""
+    rows, row = numbered(docs.select(text))
+    chosen = rows.select(row).orderBy(F.xxhash64(row), row).limit(SAMPLE_DOCUMENTS)
+    return rows.join(F.broadcast(chosen), row, "left_semi").select(text)
+
+
+def _train(docs: DataFrame, tokenizer: str, end: int, width: int, text: str) -> bytes:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, bounds = word_encoder(tokenizer).encode(batch.column(text), end)
-            samples += [ids[a:min(b, a + SAMPLE_IDS)].astype(f"<u{width}").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            parts = [_spread(ids[a:b]).astype(f"<u{width}").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["ids"])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        samples = [x for batch in batches for x in batch.column("ids").to_pylist()]
         try:
             data = zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, samples)) // 8), samples).as_bytes()
         except zstandard.ZstdError:  # too few samples to learn from: they are the dictionary themselves
             data = b"".join(samples)[:DICTIONARY_BYTES] or b"\0" * 8
         yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["data"])
 
-    sample = docs.orderBy(F.xxhash64(doc_id)).limit(SAMPLE_DOCUMENTS).select(text).repartition(1)
-    found = sample.mapInArrow(learn, "data binary").first()
+    found = _sampled(docs, text).mapInArrow(cut, "ids binary").repartition(1).mapInArrow(learn, "data binary").first()
     return found.data if found else b"\0" * 8
 
 
@@ -88,7 +107,7 @@ def write_token_store(
     """
     spark, width = docs.sparkSession, 2 if vocabulary <= 1 << 16 else 4
     docs = docs.select(doc_id, text)
-    dictionary = _train(docs, tokenizer, end, width, doc_id, text)
+    dictionary = _train(docs, tokenizer, end, width, text)
     hashed = hashlib.sha256(dictionary).digest()
     spark.createDataFrame([(bytearray(hashed), bytearray(dictionary))], "hash binary, data binary").coalesce(1).write.parquet(f"{path}/dictionary")
 

@@ -159,6 +159,18 @@ def test_packing_and_store_keep_every_id(spark, docs, rows, none):
     assert token_store.read_token_store(spark, f"{path}-empty").count() == 0
 
 
+def test_dictionary_samples_cover_whole_documents(spark, sf01):
+    ids = np.arange(100_000)
+    spread = token_store._spread(ids)
+    assert len(spread) == token_store.SAMPLE_IDS and spread[0] == 0 and spread[-1] == 99_999
+    assert token_store._spread(ids[:50]).tolist() == list(range(50))
+    docs = read_table(spark, sf01, "documents")
+    sampled = token_store._sampled(docs, "text")
+    assert sampled.count() == min(docs.count(), token_store.SAMPLE_DOCUMENTS)
+    plan = sampled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<text:string>") == plan.count("ReadSchema: struct<>") == 1
+
+
 def test_leaks_are_found_with_replaced_words(spark, none):
     rng = random.Random(8)
     items = [[f"i{rng.randint(0, 900)}" for _ in range(n)] for n in (3, 16, 40, 40)]
