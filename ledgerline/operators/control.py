@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerline.functions import hour_boundaries
 
@@ -152,3 +153,31 @@ def pipeline_health(control: DataFrame, log: DataFrame, as_of: dt.datetime) -> D
         )
         .withColumn("completed_runs", F.col("successful_runs") + F.col("failed_runs"))
     )
+
+
+def run_history(log: DataFrame) -> DataFrame:
+    """The log's start and end events paired into one row per run, to find loads that hang, fail or slow down.
+
+    A table's events are taken in order of time and log id. A start is ended by the table's next
+    event, unless that starts a run too; then the run is unfinished. An end without a start
+    before it is a run of its own with unknown start. Rows without table, status or time, and
+    those of other statuses, are left out.
+    """
+    status = F.col("status")
+    events = log.where(
+        status.isin("RUNNING", "FAILED", *SUCCESS_STATUSES) & F.col("table_name").isNotNull() & F.col("run_at").isNotNull())
+    in_order = Window.partitionBy("table_name").orderBy("run_at", "log_id")
+    event = F.struct("status", "rows_copied", "run_at", "error_message")
+    starts = status == "RUNNING"
+    paired = events.select(
+        "log_id", "table_name", starts.alias("starts"), "run_at", event.alias("own"), F.lead(event).over(in_order).alias("next"),
+        F.coalesce(F.lag(starts).over(in_order), F.lit(False)).alias("follows_start"))
+    runs = paired.where(F.col("starts") | ~F.col("follows_start")).select(
+        "log_id", "table_name", F.when(F.col("starts"), F.col("run_at")).alias("started_at"),
+        F.when(~F.col("starts"), F.col("own")).when(F.col("next.status") != "RUNNING", F.col("next")).alias("end"))
+    micros = (F.unix_micros("end.run_at") - F.unix_micros("started_at")).cast(DecimalType(20, 0))
+    return runs.select(
+        "log_id", "table_name", "started_at", F.col("end.run_at").alias("ended_at"),
+        F.when(F.col("end").isNull(), "UNFINISHED").when(F.col("end.status") == "FAILED", "FAILED").otherwise("SUCCESS").alias("outcome"),
+        (micros / 1_000_000).cast(DecimalType(20, 6)).alias("duration_seconds"), F.col("end.rows_copied").alias("rows_copied"),
+        F.col("end.error_message").alias("error_message"))

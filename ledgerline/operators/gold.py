@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerline.functions import rounded_quotient
+from ledgerline.functions import batch_day_start, rounded_quotient
 from ledgerline.operators.cleanse import BUSINESS_COLUMNS
 
 FACT_COLUMNS = BUSINESS_COLUMNS + ["date_key", "year_month"]
@@ -87,6 +87,30 @@ def rollup_from_monthly(monthly: DataFrame) -> DataFrame:
     )
 
 
+def month_changes(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per batch and sale month, the versions it opened and closed, and the sales and revenue the month then held.
+
+    `batches` holds the batch_id of each batch to report. A version adds its revenue to its
+    month when it opens and takes it away when it closes; summed per month and time, these
+    changes are few, and the running sums are taken over them.
+    """
+    def event(time: str, opened: int) -> Column:
+        return F.struct(
+            F.col(time).alias("_t"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("closed"),
+            (F.col("revenue") if opened else -F.col("revenue")).alias("amount"))
+
+    events = history.select(
+        F.date_format("sale_date", "yyyy-MM").alias("year_month"), F.inline(F.array(event("_effective_from", 1), event("_effective_to", 0))))
+    changes = events.where(F.col("_t").isNotNull()).groupBy("year_month", "_t").agg(
+        *[F.sum(c).alias(c) for c in ("opened", "closed", "amount")])
+    so_far = Window.partitionBy("year_month").orderBy("_t")
+    held = changes.select(
+        "_t", "year_month", F.col("opened").alias("opened_versions"), F.col("closed").alias("closed_versions"),
+        F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("sale_count"),
+        F.sum("amount").over(so_far).cast(DecimalType(38, 2)).alias("total_revenue"))
+    return batches.select("batch_id", batch_day_start("batch_id").alias("_t")).join(held, "_t").drop("_t")
+
+
 def covering_dimension(fact: DataFrame, master: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """A dimension with one row for every key in the master data or on a sale, so that joins lose no sales.
 

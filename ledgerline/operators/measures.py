@@ -298,19 +298,48 @@ def rag_status(r: Column, t: Column) -> Column:
     )
 
 
-def revenue_vs_target(fact: DataFrame, targets: DataFrame, with_status: bool = False) -> DataFrame:
-    """Monthly regional revenue against plan; a cell on either side gets a row."""
-    sales = fact.groupBy("year_month", "region").agg(revenue().alias("revenue"))
-    out = sales.join(targets_by_cell(targets), ["year_month", "region"], "full_outer").withColumn(
+def revenue_vs_target(
+    fact: DataFrame, targets: DataFrame, with_status: bool = False, by: Sequence[str] = ("year_month", "region")
+) -> DataFrame:
+    """Revenue against plan for each group of `by`; a group on either side gets a row.
+
+    Both tables hold the grouping columns. Regions of the plan are upper-cased, and split
+    and repeated rows of the plan add.
+    """
+    sales = fact.groupBy(*by).agg(revenue().alias("revenue"))
+    plan = targets.withColumn("region", F.upper("region")).groupBy(*by).agg(
+        F.sum("target_revenue").cast(DecimalType(38, 2)).alias("target_revenue"))
+    out = sales.join(plan, list(by), "full_outer").withColumn(
         "revenue_vs_target", growth(F.col("revenue"), F.col("target_revenue"))
     )
-    cols = ["year_month", "region", "revenue", "target_revenue", "revenue_vs_target"]
+    cols = [*by, "revenue", "target_revenue", "revenue_vs_target"]
     if with_status:
         out = out.withColumn("rag_status", rag_status(F.col("revenue"), F.col("target_revenue")))
         cols.append("rag_status")
     return out.select(*cols)
 
 
+def target_attainment_by_quarter(fact: DataFrame, targets: DataFrame) -> DataFrame:
+    """Quarterly regional revenue against the summed monthly plan, with the months that have no plan.
+
+    A month has a plan if any of its targets is not NULL, also one of 0. At most three months
+    are gathered for each quarter and region.
+    """
+    by = ["year", "quarter", "region"]
+
+    def in_quarters(df: DataFrame, day: Column) -> DataFrame:
+        return df.withColumns({"year": F.year(day), "quarter": F.quarter(day)})
+
+    plan = in_quarters(targets, F.try_to_date("year_month", "yyyy-MM"))
+    planned = plan.where(F.col("target_revenue").isNotNull()).groupBy("year", "quarter", F.upper("region").alias("region")).agg(
+        F.collect_set("year_month").alias("planned"))
+    months = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: F.date_format(
+        F.make_date("year", (F.col("quarter") - 1) * 3 + i, F.lit(1)), "yyyy-MM"))
+    return revenue_vs_target(in_quarters(fact, F.col("sale_date")), plan, by=by).join(planned, by, "left").select(
+        *by, "revenue", "target_revenue", "revenue_vs_target",
+        F.array_except(months, F.coalesce("planned", F.array().cast("array<string>"))).alias("months_without_plan"))
+
+
 # ---------------------------------------------------------------- title
 
 

@@ -149,3 +149,44 @@ def scd2_merge(
     if check_unique:
         require_unique(source, keys)
     return scd2_apply(history, source.withColumn("_t", F.lit(ts)), keys, tracked)
+
+
+def compare_with_source(
+    history: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str] = DEFAULT_TRACKED
+) -> DataFrame:
+    """Each key's open version beside its row in a full copy of the source, and the action that brings them together.
+
+    `old` is the version and `new` the source's row, unique on `keys`. `action` is delete for a
+    version the source no longer has, insert for a row without an open version, update where a
+    tracked value differs, and NULL where they agree. Columns that only the history has are NULL
+    in `new`.
+    """
+    business = [f for f in history.schema if f.name not in SCD_COLUMNS]
+    row = [(F.col(f.name) if f.name in source.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in business]
+    old = current_rows(history).select(*keys, F.struct(*history.columns).alias("old"))
+    new = source.select(*keys, F.struct(*row).alias("new"))
+    differs = F.lit(False)
+    for c in tracked:
+        differs = differs | ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    action = F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert").when(differs, "update")
+    return old.join(new, list(keys), "full_outer").select(*keys, "old", "new", action.alias("action"))
+
+
+def repaired_history(history: DataFrame, compared: DataFrame, ts) -> DataFrame:
+    """The history after the actions of `compare_with_source`, all at time `ts`.
+
+    Deleted and updated versions close, inserted and updated rows open new ones. Versions closed
+    earlier pass through untouched.
+    """
+    business = [c for c in history.columns if c not in SCD_COLUMNS]
+    closes = F.coalesce(F.col("action").isin("delete", "update"), F.lit(False))
+
+    def version(row: str, start: Column, end: Column, is_open: Column) -> Column:
+        values = [F.col(f"{row}.{c}").alias(c) for c in business]
+        return F.struct(*values, start.alias("_effective_from"), end.alias("_effective_to"), is_open.alias("_is_current"))
+
+    at, never = F.lit(ts).cast("timestamp"), F.lit(None).cast("timestamp")
+    kept = F.when(F.col("old").isNotNull(), version("old", F.col("old._effective_from"), F.when(closes, at), ~closes))
+    opened = F.when(F.col("action").isin("insert", "update"), version("new", at, never, F.lit(True)))
+    versions = compared.select(F.inline(F.array_compact(F.array(kept, opened))))
+    return expired_rows(history).select(*business, *SCD_COLUMNS).unionByName(versions)

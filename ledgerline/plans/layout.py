@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, VarcharType
 
-from ledgerline.functions import utc_date
+from ledgerline.operators import conform
 from ledgerline.plans.silver import fact, landing
 from ledgerline.sources import landing as landing_zone
 from ledgerline.sources import layout
@@ -16,6 +18,12 @@ from ledgerline.sources.tables import read_table, run_folder
 YEAR_BOUNDS = [2020, 2021, 2022, 2023, 2024, 2025]
 CUSTOMER_BUCKETS = 8
 PRODUCT_NAME_CHARS = 50
+PRODUCT_SINK = {"product_name": VarcharType(PRODUCT_NAME_CHARS), "list_price": DecimalType(10, 2), "modified_date": DateType()}
+SINK_TYPES = {
+    "sale_landing": {"sale_date": DateType(), "quantity": IntegerType(), "unit_price": DecimalType(18, 4)},
+    "product_catalog": PRODUCT_SINK,
+    "load_run_log": {"log_id": IntegerType(), "table_name": VarcharType(200), "status": VarcharType(20)},
+}
 
 
 def compact_files(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
@@ -50,16 +58,20 @@ def write_landing(spark: SparkSession, data_dir: str, files: int = 4) -> DataFra
 
 def conform_types(df: DataFrame, name_chars: int = PRODUCT_NAME_CHARS) -> DataFrame:
     """Product catalog rows in the sink's declared types; values that do not fit become NULL."""
-    return df.select(
-        F.col("product_id").cast("string").alias("product_id"),
-        F.substring("product_name", 1, name_chars).alias("product_name"),
-        F.col("category").cast("string").alias("category"),
-        F.col("list_price").try_cast(DecimalType(10, 2)).alias("list_price"),
-        F.col("is_active").cast("boolean").alias("is_active"),
-        utc_date("modified_date").alias("modified_date"),
-    )
+    return conform.conform_types(df, PRODUCT_SINK | {"product_name": VarcharType(name_chars)})
 
 
 def conform_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product catalog copied into the sink's declared column types."""
     return conform_types(read_table(spark, data_dir, "product_catalog"))
+
+
+def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table with declared sink types written in them, and the values this lost or altered per column."""
+    folder = run_folder(spark, "conversion_loss_report")
+    reports = []
+    for name, sink in SINK_TYPES.items():
+        table = read_table(spark, data_dir, name)
+        conform.conform_types(table, sink).write.parquet(f"{folder}/{name}")
+        reports.append(conform.conversion_losses(table, sink, name))
+    return reduce(DataFrame.unionByName, reports)

@@ -218,3 +218,8 @@ def load_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     source_loads.advance_watermarks(state, results, RUN_TS).write.parquet(f"{folder}/load_control")
     return results
+
+
+def load_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log's start and end events paired into runs."""
+    return control.run_history(read_table(spark, data_dir, "load_run_log"))

@@ -86,3 +86,14 @@ SELECT id, source_table, CASE WHEN readable THEN 'SUCCESS' ELSE 'FAILED' END AS
        ELSE (SELECT COUNT(*) FROM product_catalog s WHERE s.modified_date > last_load_time AND s.modified_date <= high) END AS rows_copied,
        CASE WHEN readable AND high > last_load_time THEN high ELSE last_load_time END AS watermark
 FROM marks"""
+
+LOAD_RUN_HISTORY_SQL = """
+WITH events AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY run_at, log_id) AS n FROM load_run_log
+  WHERE table_name IS NOT NULL AND run_at IS NOT NULL AND status IN ('RUNNING', 'SUCCESS', 'SUCCEEDED', 'FAILED')
+), starts AS (SELECT * FROM events WHERE status = 'RUNNING'), ends AS (SELECT * FROM events WHERE status <> 'RUNNING')
+SELECT COALESCE(s.log_id, e.log_id) AS log_id, COALESCE(s.table_name, e.table_name) AS table_name, s.run_at AS started_at, e.run_at AS ended_at,
+       CASE WHEN e.status IS NULL THEN 'UNFINISHED' WHEN e.status = 'FAILED' THEN 'FAILED' ELSE 'SUCCESS' END AS outcome,
+       CAST((epoch_us(e.run_at) - epoch_us(s.run_at)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(20,6)) AS duration_seconds,
+       e.rows_copied, e.error_message
+FROM starts s FULL JOIN ends e ON e.table_name = s.table_name AND e.n = s.n + 1"""

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import measures as M
-from ledgerline.operators import baskets, periods, quality, security
+from ledgerline.operators import baskets, cube, periods, quality, security
 from ledgerline.plans.settings import AS_OF, REPORT_END, REPORT_START
 from ledgerline.plans.silver import fact, typed_sales
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.sinks import overwrite_table
+from ledgerline.sources.tables import read_table, run_folder
 
 BY_YEAR_REGION = ["year", "region"]
 SLICER_YEAR = 2024
@@ -287,3 +288,20 @@ def customer_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products found in the same orders, with their lift."""
     return baskets.products_bought_together(fact(spark, data_dir))
+
+
+def target_attainment_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly regional revenue against the summed monthly plan, with the months that have no plan."""
+    return M.target_attainment_by_quarter(fact(spark, data_dir), read_table(spark, data_dir, "revenue_targets"))
+
+
+def access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every login sees under row-level security, and which sales no login sees."""
+    return security.access_review(fact(spark, data_dir), _access(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales KPIs of every slicer combination, written as a table registered by name."""
+    cells = cube.dashboard_cube(
+        fact(spark, data_dir), read_table(spark, data_dir, "customer_master"), read_table(spark, data_dir, "product_catalog"))
+    return overwrite_table(cells, "dashboard_cube", f"{run_folder(spark, 'dashboard_cube')}/dashboard_cube")

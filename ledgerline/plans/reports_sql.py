@@ -279,3 +279,41 @@ PRODUCTS_BOUGHT_TOGETHER_SQL = f"""{WITH_FACT}, lines AS (
 )
 SELECT p.*, CAST(orders_together AS DOUBLE) * (SELECT COUNT(DISTINCT order_no) FROM lines) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM pairs p JOIN held a ON a.product_id = product_a JOIN held b ON b.product_id = product_b"""
+
+TARGET_ATTAINMENT_BY_QUARTER_SQL = f"""{WITH_FACT}, sales AS (
+  SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(quarter(sale_date) AS INTEGER) AS quarter, region,
+         CAST(SUM({AMOUNT}) AS DECIMAL(38,4)) AS revenue FROM f GROUP BY 1, 2, 3
+), months AS (
+  SELECT CAST(left(year_month, 4) AS INTEGER) AS year, CAST((CAST(right(year_month, 2) AS INTEGER) + 2) // 3 AS INTEGER) AS quarter,
+         upper(region) AS region, year_month, target_revenue FROM revenue_targets
+), plan AS (
+  SELECT year, quarter, region, CAST(SUM(target_revenue) AS DECIMAL(38,2)) AS target_revenue FROM months GROUP BY 1, 2, 3
+), cells AS (SELECT year, quarter, region FROM sales UNION SELECT year, quarter, region FROM plan)
+SELECT c.year, c.quarter, c.region, revenue, target_revenue,
+       CAST(COALESCE(revenue, 0) - target_revenue AS DOUBLE) / NULLIF(CAST(target_revenue AS DOUBLE), 0) AS revenue_vs_target,
+       (SELECT COALESCE(list(m ORDER BY m), []) FROM (
+          SELECT c.year || '-' || lpad(CAST(c.quarter * 3 - i AS VARCHAR), 2, '0') AS m FROM (VALUES (0), (1), (2)) n(i)) t
+        WHERE NOT EXISTS (SELECT 1 FROM months x WHERE x.region = c.region AND x.year_month = m AND x.target_revenue IS NOT NULL)) AS months_without_plan
+FROM cells c LEFT JOIN sales s USING (year, quarter, region) LEFT JOIN plan p USING (year, quarter, region)"""
+
+ACCESS_REVIEW_SQL = f"""{WITH_FACT}, granted AS (SELECT DISTINCT lower(email) AS email, upper(region) AS region FROM region_access)
+SELECT email, g.region, COUNT(f.region) AS visible_sales, CAST(COALESCE(SUM({AMOUNT}), 0) AS DECIMAL(38,4)) AS revenue
+FROM granted g LEFT JOIN f ON upper(f.region) = g.region GROUP BY 1, 2
+UNION ALL
+SELECT NULL, upper(region), COUNT(*), CAST(SUM({AMOUNT}) AS DECIMAL(38,4))
+FROM f WHERE upper(region) NOT IN (SELECT region FROM granted) GROUP BY 2"""
+
+DASHBOARD_CUBE_SQL = f"""{WITH_FACT}, sales AS (
+  SELECT f.*, segment, category FROM f LEFT JOIN customer_master c USING (customer_id) LEFT JOIN product_catalog p USING (product_id)
+), laid_out AS (
+  SELECT unnest([year_month, left(year_month, 4), NULL]) AS period, * EXCLUDE (region), r.region AS shown_region
+  FROM sales, LATERAL (SELECT unnest([sales.region, NULL]) AS region) r
+), every AS (
+  SELECT l.*, s.all_segments, g.all_categories FROM laid_out l, (VALUES (FALSE), (TRUE)) s(all_segments), (VALUES (FALSE), (TRUE)) g(all_categories)
+)
+SELECT period, shown_region AS region, CASE WHEN NOT all_segments THEN segment END AS segment, all_segments,
+       CASE WHEN NOT all_categories THEN category END AS category, all_categories,
+       CAST(SUM({AMOUNT}) AS DECIMAL(38,4)) AS total_revenue, COUNT(DISTINCT sale_id) AS total_orders, CAST(SUM(quantity) AS BIGINT) AS total_units,
+       COUNT(DISTINCT customer_id) + MAX(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS unique_customers,
+       COALESCE(CAST(SUM({AMOUNT}) AS DOUBLE) / NULLIF(COUNT(DISTINCT sale_id), 0), 0) AS average_order_value
+FROM every GROUP BY 1, 2, 3, 4, 5, 6"""

@@ -7,14 +7,15 @@ import pytest
 
 from compare import assert_same_rows
 
-PLAN_MODULES = ["silver", "reports", "medallion", "loads", "telemetry", "layout", "monitoring"]
+PLAN_MODULES = ["silver", "reports", "medallion", "loads", "telemetry", "layout", "monitoring", "maintenance"]
 # Queries with the heaviest write paths run on the smallest tables only.
 CORE_ON_ODD = {
     "typed_sales", "cast_columns", "normalize_region", "filter_valid", "quarantine_rows", "dedup_latest",
     "fact", "monthly_sales", "total_revenue", "unique_customers", "revenue_yoy", "revenue_rolling_3m",
     "customer_revenue_rank", "product_revenue_rank", "revenue_rag_status", "silver_transform",
     "scd2_merge", "check_unique", "check_foreign_key", "load_health", "table_sizes",
-    "redundant_index_pairs", "top_expensive_queries", "bronze_ingest",
+    "redundant_index_pairs", "top_expensive_queries", "bronze_ingest", "conversion_loss_report", "dashboard_cube",
+    "target_attainment_by_quarter", "access_review", "load_run_history", "source_reconciliation", "gold_incremental_refresh",
 }
 
 
