@@ -12,7 +12,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ["silver", "medallion", "reports", "loads", "monitoring", "telemetry", "layout"]
+JOB_MODULES = ["silver", "medallion", "reports", "loads", "monitoring", "telemetry", "layout", "maintenance"]
 
 
 def jobs() -> dict:
