@@ -108,7 +108,7 @@ def test_repeats_are_not_told_to_other_documents():
         repeated_passages._covered(words(pa.array(["one two"])), 2, told)
 
 
-@pytest.mark.parametrize("frequent", [10_000, 10])
+@pytest.mark.parametrize("frequent", [similarity_join.FREQUENT, 10])
 def test_similar_documents_equal_brute_force(docs, rows, none, frequent):
     sets = []
     for row in rows:
