@@ -31,7 +31,7 @@ from ledgerline.llm.text import Words, grouped, mix, window_hashes, windows, wor
 
 SHINGLE = 5
 PERCENT = 80
-FREQUENT = 500
+FREQUENT = 10_000
 STAR_ROUNDS = 2
 SKETCH_BITS = 1024
 
