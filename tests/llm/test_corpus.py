@@ -351,3 +351,16 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_members():
         apart = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
         assert apart <= size // 10 + 20
         assert not (a ^ similarity_join._sketch(base[::-1])).any()
+
+
+def test_shingles_of_a_bundle_are_found_piece_by_piece(monkeypatch):
+    """A worker's memory follows the texts hashed at once, which must stay below a whole bundle."""
+    texts = [" ".join(f"w{i * j % 97}" for j in range(40)) for i in range(30)] + [None, "", "two words"]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    whole = similarity_join._shingles(similarity_join.words(batch.column("text"), lower=True), 5)
+    taken = []
+    monkeypatch.setattr(similarity_join, "TEXT_BYTES", 1000)
+    monkeypatch.setattr(similarity_join, "words", lambda column, **kw: taken.append(len(column)) or words(column, **kw))
+    for found, expected in zip(similarity_join._shingles_of(batch, "text", 5), whole, strict=True):
+        assert found.tolist() == expected.tolist()
+    assert len(taken) > 5 and sum(taken) == len(texts)
