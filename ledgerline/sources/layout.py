@@ -19,8 +19,11 @@ TEXT_SLICES = 64
 
 
 def compact(df: DataFrame, out: str, files: int, fmt: str = "parquet") -> str:
-    """The same rows in at most `files` evenly filled files."""
-    df.repartition(files).write.mode("overwrite").format(fmt).save(out)
+    """The rows of a stored table in at most `files` files.
+
+    Each file takes over whole parts of the scan, so no row is shuffled and a task reads its share as it is stored.
+    """
+    df.coalesce(files).write.mode("overwrite").format(fmt).save(out)
     return out
 
 

@@ -36,6 +36,18 @@ def test_compact_and_landing_file_counts(spark, sf001):
     assert landing_zone.read_landing(spark, f"{folder}/landing", "t", "B2").count() == 0
 
 
+def test_compaction_shuffles_no_rows(spark):
+    folder = run_folder(spark, "test-compact")
+    spark.range(0, 1000, 1, 10).write.parquet(f"{folder}/many")
+    source = spark.read.parquet(f"{folder}/many")
+    out = layout.compact(source, f"{folder}/few", 3)
+    held = [set(pq.read_table(f)["id"].to_pylist()) for f in data_files(out)]
+    assert len(held) <= 3 and sum(map(len, held)) == 1000
+    for f in data_files(f"{folder}/many"):
+        rows = set(pq.read_table(f)["id"].to_pylist())
+        assert sum(bool(rows & other) for other in held) == 1
+
+
 def test_zorder_narrows_file_ranges(spark, sf001):
     f = fact(spark, sf001)
     out = layout.zorder_write(f, ["sale_date", "region"], f"{run_folder(spark, 'test-z')}/z", 8)
