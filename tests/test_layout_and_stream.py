@@ -48,6 +48,11 @@ def test_compaction_shuffles_no_rows(spark):
         assert sum(bool(rows & other) for other in held) == 1
 
 
+def test_large_tables_are_scanned_in_small_parts(spark, sf001):
+    landing(spark, sf001)
+    assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) <= 32 << 20
+
+
 def test_zorder_narrows_file_ranges(spark, sf001):
     f = fact(spark, sf001)
     out = layout.zorder_write(f, ["sale_date", "region"], f"{run_folder(spark, 'test-z')}/z", 8)
