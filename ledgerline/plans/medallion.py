@@ -41,8 +41,11 @@ def bronze_ingest_job(landed: DataFrame, out: str, source_table: str = SOURCE_TA
     Each delivered batch replaces only its own partition, so replaying one
     neither doubles it nor touches later batches. That a full batch takes the
     place of everything before it is applied when the table is read.
+
+    `landed` is read from the landing zone, whose files hold one batch each. Its rows are
+    written where they are read, without a shuffle.
     """
-    rows = bronze.bronze_rows(landed, source_table).hint("rebalance", "_batch_id")
+    rows = bronze.bronze_rows(landed, source_table)
     rows.write.partitionBy("_batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out)
     return read_bronze(landed.sparkSession, out).count()
 

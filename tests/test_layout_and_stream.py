@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze
+from ledgerline.plans import medallion
 from ledgerline.plans.settings import AS_OF
 from ledgerline.plans.silver import fact, landing
 from ledgerline.sources import landing as landing_zone
@@ -53,6 +54,15 @@ def test_large_tables_are_scanned_in_small_parts(spark, sf001):
     assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) <= 32 << 20
 
 
+def test_bronze_rows_are_written_where_they_are_read(spark, sf001):
+    """Files of the landing zone hold one batch each, so bronze gets no more files than the landing zone has."""
+    folder = run_folder(spark, "test-bronze")
+    landing_zone.write_landing_batches(landing(spark, sf001), f"{folder}/landing", "t")
+    landed = landing_zone.read_landing_all(spark, f"{folder}/landing", "t")
+    medallion.bronze_ingest_job(landed, f"{folder}/bronze")
+    assert len(data_files(f"{folder}/bronze")) <= len(data_files(f"{folder}/landing"))
+
+
 def test_zorder_narrows_file_ranges(spark, sf001):
     f = fact(spark, sf001)
     out = layout.zorder_write(f, ["sale_date", "region"], f"{run_folder(spark, 'test-z')}/z", 8)
