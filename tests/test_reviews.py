@@ -87,6 +87,14 @@ def test_cube_answers_every_combination(spark):
         assert sum(m[0] for m in months) == cells[year, None, None, True, None, True][0]
 
 
+def test_cube_lays_out_no_customers(spark):
+    """What is repeated for each combination must not grow with the customers."""
+    cells = cube.dashboard_cube(fact(spark, *SALES), *dimensions(spark))
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("customer_id" in line for line in expanded)
+
+
 def test_star_join_takes_filters_on_any_dimension(spark):
     sales, (customers, products) = fact(spark, *SALES), dimensions(spark)
 
