@@ -13,12 +13,13 @@ from ledgerline.operators import cleanse, dedup, gold
 from ledgerline.plans.settings import AS_OF
 from ledgerline.sources.layout import write_clustered
 from ledgerline.sources.sinks import append_batches
-from ledgerline.sources.tables import read_small_splits, read_table, run_folder
+from ledgerline.sources.tables import read_small_splits, read_table, run_folder, shuffle_small_parts
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed sales table as copied from the source."""
     read_small_splits(spark)
+    shuffle_small_parts(spark)
     return read_table(spark, data_dir, "sale_landing")
 
 

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import bronze
 from ledgerline.plans import medallion
 from ledgerline.plans.settings import AS_OF
-from ledgerline.plans.silver import fact, landing
+from ledgerline.plans.silver import dedup_latest, fact, landing
 from ledgerline.sources import landing as landing_zone
 from ledgerline.sources import layout, sinks
 from ledgerline.sources.tables import run_folder
@@ -54,6 +55,12 @@ def test_large_tables_are_scanned_in_small_parts(spark, sf001):
     assert int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")) <= 32 << 20
 
 
+def test_newest_versions_are_looked_for_in_small_parts(spark, sf001, capsys):
+    dedup_latest(spark, sf001).explain()
+    parts = re.search(r"Exchange hashpartitioning\(sale_id#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(parts[1]) >= 1000
+
+
 def test_bronze_rows_are_written_where_they_are_read(spark, sf001):
     """Files of the landing zone hold one batch each, so bronze gets no more files than the landing zone has."""
     folder = run_folder(spark, "test-bronze")
