@@ -93,10 +93,10 @@ def merge_history(
         history = merge.empty_history(changes.drop(time_col))
     merged = merge.scd2_apply(history, changes, keys, tracked, time_col)
     is_open = F.col("_is_current")
-    (
-        merged.withColumns({"_open": is_open, "_bucket": F.when(is_open, bucket).otherwise(-1), "_merge": F.lit(name)})
-        .hint("rebalance", "_open", "_bucket")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(f"{path}/versions")
-    )
+    rows = merged.withColumns({"_open": is_open, "_bucket": F.when(is_open, bucket).otherwise(-1), "_merge": F.lit(name)})
+    # The first load is large and is written where its rows lie; later ones are small and would leave many tiny files.
+    if commits.count:
+        rows = rows.hint("rebalance", "_open", "_bucket")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(f"{path}/versions")
     commit(spark, path, (commits.count + 1, name, sorted(batches), touched, buckets))
     return True

@@ -52,6 +52,20 @@ def test_a_small_batch_leaves_other_files_alone(spark):
     assert stored(spark, path) == found
 
 
+def test_the_first_load_is_written_where_its_rows_lie_and_later_merges_leave_one_file_a_bucket(spark):
+    path, coalesce = run_folder(spark, "test-store"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        for day in (1, 2):
+            history_store.merge_history(changes(spark, day, [(f"s{i}", day) for i in range(200)]), path, f"b{day}", [f"b{day}"], ["sale_id"], buckets=1)
+    finally:
+        spark.conf.set(coalesce, before)
+    first, second = ({f for f in files(path, f"_merge=b{day}") if "_open=true" in f} for day in (1, 2))
+    assert len(first) > 1 and len(second) == 1
+    assert len(stored(spark, path)) == 400
+
+
 def test_a_stopped_merge_counts_only_after_it_ran_again(spark, monkeypatch):
     path = run_folder(spark, "test-store")
     history_store.merge_history(changes(spark, 1, [("a", 1), ("b", 1)]), path, "b1", ["b1"], ["sale_id"])
