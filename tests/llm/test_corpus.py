@@ -20,7 +20,7 @@ from ledgerline.llm import (
 )
 from ledgerline.llm.tables import written
 from ledgerline.llm.text import words
-from ledgerline.llm.word_encoder import tokenizer_path
+from ledgerline.llm.word_encoder import WordEncoder, tokenizer_path
 from ledgerline.sources.tables import read_table, run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,6 +134,17 @@ def test_similar_documents_equal_brute_force(docs, rows, none, frequent):
         assert similarity_join.similar_documents(none).count() == 0
 
 
+def test_encoder_keeps_common_words_for_the_next_texts():
+    definition = Path(tokenizer_path("word_bpe_49k.json")).read_text()
+    tokenizer, encoder = Tokenizer.from_str(definition), WordEncoder(definition)
+    for kept, text in enumerate(("harbour unseen", "harbour lantern", "lantern harbour quarry")):
+        found, bounds = encoder.encode(pa.array([text, None]), 2)
+        assert found.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2, 2] and bounds[-1] == len(found)
+        if kept:
+            encoder.keep_common()
+            assert len(encoder.keys) == 1
+
+
 def test_packing_and_store_keep_every_id(spark, docs, rows, none):
     definition = Path(tokenizer_path("word_bpe_49k.json")).read_text()
     tokenizer = Tokenizer.from_str(definition)
