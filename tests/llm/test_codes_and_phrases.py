@@ -110,7 +110,7 @@ def texts():
 
 @pytest.mark.parametrize("options", [{}, {"longest": 4, "least": 3, "covered": 80, "top": 50}, {"longest": 2}])
 def test_phrases_equal_brute_force(spark, texts, options, monkeypatch):
-    # Small tries, so that there are several.
+    # A small trie, so that many phrases are counted outside it.
     monkeypatch.setattr(collocations, "PHRASES", 500)
     docs = spark.createDataFrame([(i, t, lang, "clash", "clash") for i, (t, lang) in enumerate(texts)], DOCS).repartition(5)
     found = collocations.find_collocations(docs, **options)
@@ -118,6 +118,18 @@ def test_phrases_equal_brute_force(spark, texts, options, monkeypatch):
     assert sorted(map(tuple, found.collect())) == brute_phrases(texts, **options)
 
 
+def test_more_phrases_take_no_more_scans(spark, texts, monkeypatch):
+    docs = spark.createDataFrame([(i, t, lang, "clash", "clash") for i, (t, lang) in enumerate(texts)], DOCS).repartition(5)
+    steps, write = [], collocations.written
+    monkeypatch.setattr(collocations, "written", lambda df, step: steps.append(step) or write(df, step))
+    runs = []
+    for phrases in (100_000, 60, 0):
+        monkeypatch.setattr(collocations, "PHRASES", phrases)
+        assert sorted(map(tuple, collocations.find_collocations(docs).collect())) == brute_phrases(texts)
+        runs.append(len(steps))
+    assert runs == [runs[0], 2 * runs[0], 3 * runs[0]]
+
+
 def test_no_phrases(spark):
     rows = [(1, "a b c", "en", None, None), (2, None, None, None, None)]
     assert collocations.find_collocations(spark.createDataFrame(rows, DOCS)).count() == 0
