@@ -375,3 +375,19 @@ def test_shingles_of_a_bundle_are_found_piece_by_piece(monkeypatch):
     for found, expected in zip(similarity_join._shingles_of(batch, "text", 5), whole, strict=True):
         assert found.tolist() == expected.tolist()
     assert len(taken) > 1 and sum(taken) == len(texts)
+
+
+def test_passages_of_a_bundle_are_hashed_piece_by_piece(monkeypatch):
+    """A worker's memory follows the texts hashed at once, which must stay below a whole bundle."""
+    texts = [" ".join(f"w{i * j % 97}" for j in range(40)) for i in range(30)] + [None, "", "two words"]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    whole = repeated_passages._probe(batch, "text", 5)
+    sizes, split = [], repeated_passages.words
+    monkeypatch.setattr(repeated_passages, "TEXT_BYTES", 500)
+    monkeypatch.setattr(repeated_passages, "words", lambda column: sizes.append(column.nbytes) or split(column))
+    parts = repeated_passages._probe(batch, "text", 5)
+    assert len(sizes) > 5 and max(sizes) < 1_000
+    # Each piece has a mark of its own; all other keys and notes are the same.
+    shared = np.isin(parts[0], whole[0])
+    assert shared.sum() == len(whole[0]) - 1 and (~shared).sum() == len(sizes)
+    assert (parts[1][shared] == whole[1][np.isin(whole[0], parts[0])]).all()
