@@ -72,12 +72,12 @@ def batch_versions(valid: DataFrame, audit: dict[str, Column] | None = None) ->
 
     `audit` adds columns that tell where the row came from.
 
-    Late rows count in the batch where they landed. The pick is an aggregate
-    with partial maxima taken before the shuffle, so however often one sale is
+    Late rows count in the batch where they landed. However often one sale is
     re-sent, the Type 2 walk that follows sees at most one row per sale and
-    batch.
+    batch. Rows are dealt by sale alone, so that the walk finds each sale's
+    rows together and a first load moves them once.
     """
-    per_batch = dedup.latest_by_max(valid, ["sale_id", "batch_id"], dedup.LATEST_SALE_ORDER_COLUMNS)
+    per_batch = dedup.latest_by_max(valid.repartition("sale_id"), ["sale_id", "batch_id"], dedup.LATEST_SALE_ORDER_COLUMNS)
     added = [c.alias(name) for name, c in (audit or {}).items()]
     return per_batch.select(*cleanse.BUSINESS_COLUMNS, *added, batch_day_start("batch_id").alias("_t"))
 
