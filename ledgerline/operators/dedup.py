@@ -53,7 +53,11 @@ def latest_by_max(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
 
 
 def dedup_sales(valid: DataFrame) -> DataFrame:
-    """Newest valid version of each sale, business columns only."""
+    """Newest valid version of each sale, business columns only.
+
+    Rows are dealt by sale before they are compared: the aggregate sorts its input, and a
+    task that scans a stored table may get a whole row group of any size.
+    """
     from ledgerline.operators.cleanse import BUSINESS_COLUMNS
 
-    return latest_by_max(valid, ["sale_id"], LATEST_SALE_ORDER_COLUMNS).select(*BUSINESS_COLUMNS)
+    return latest_by_max(valid.repartition("sale_id"), ["sale_id"], LATEST_SALE_ORDER_COLUMNS).select(*BUSINESS_COLUMNS)

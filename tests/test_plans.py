@@ -1,6 +1,9 @@
 """Physical plans: filters reach the scan, no Python runs per row, top-k stays distributed."""
 
-from ledgerline.plans import loads, reports, silver, telemetry
+import pytest
+
+from ledgerline.plans import loads, medallion, reports, silver, telemetry
+from ledgerline.plans.settings import AS_OF
 
 
 def plan_text(df):
@@ -28,3 +31,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 def test_topk_is_take_ordered(spark, sf001):
     assert "TakeOrderedAndProject" in plan_text(telemetry.top_index_candidates(spark, sf001))
+
+
+@pytest.mark.parametrize("versions", [silver.dedup_latest, lambda spark, folder: medallion.silver_history(silver.landing(spark, folder), AS_OF)])
+def test_landed_sales_are_shuffled_once_and_sorted_only_afterwards(spark, sf001, versions):
+    text = plan_text(versions(spark, sf001))
+    assert text.count("Exchange hashpartitioning") == text.count("Exchange") == 1
+    assert "Sort" not in text.split("Exchange")[1]
