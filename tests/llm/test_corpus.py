@@ -252,6 +252,18 @@ def test_language_model_scores(spark, sf01, none):
     assert language_model.score_documents(none.withColumn("held", F.lit(False)), "held").count() == 0
 
 
+def test_language_model_knows_the_words_before(spark):
+    # Made up for the test: a hundred words of one ending, each always followed by the same one of two words.
+    rng = random.Random(5)
+
+    def text(turn):
+        return " ".join(f"{i}xx {'ab'[(i + turn) % 2]}" for i in (rng.randrange(100) for _ in range(200)))
+
+    rows = [(i, text(0), False) for i in range(50)] + [(50, text(0), True), (51, text(1), True)]
+    scored = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), "held").collect()}
+    assert scored[50].score > scored[50].base_score + 50 and scored[50].score > scored[51].score + 50
+
+
 def test_languages_of_held_out_documents(spark, sf01, none, docs):
     known = read_table(spark, sf01, "documents").select("doc_id", "lang").where("lang is not null")
     found = queries.document_languages(spark, sf01).join(known, "doc_id").where("held_out")
